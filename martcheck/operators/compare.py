@@ -171,7 +171,7 @@ def check_schema(contract: DataFrame, actual: DataFrame, key: str | None = None)
     pairs on one side only.
 
     With ``key``, both inputs carry that column and one verdict row is returned per key value
-    present in ``contract``, so many contracts are checked in one job.
+    present on either side, so many contracts are checked in one job.
     """
     k = [F.col(key)] if key else []
 
@@ -182,8 +182,6 @@ def check_schema(contract: DataFrame, actual: DataFrame, key: str | None = None)
                         F.coalesce(F.col("valid"), F.lit(False)).alias("ok"), F.lit(0).alias("side"))
     a = actual.select(*k, norm("col_name").alias("n"), norm("data_type").alias("t"),
                       F.lit(True).alias("ok"), F.lit(1).alias("side"))
-    if key:
-        a = a.join(contract.select(key).distinct(), key, "left_semi")
     pairs = c.unionByName(a).groupBy(*k, "n", "t").agg(
         F.count_if(F.col("side") == 0).alias("sc"),
         F.count_if(F.col("side") == 1).alias("tc"),

@@ -120,3 +120,6 @@ FROM (
 ) t
 GROUP BY id, account_num, client_type
 """
+
+# The same statement as a common table expression named ``flows``, for statements over the mart.
+ACCOUNT_FLOWS_CTE = "WITH flows AS (" + ACCOUNT_FLOWS_SQL + ")\n"
