@@ -16,4 +16,4 @@ def strict_date(text: Column | str) -> Column:
     Anything else, white space included, gives NULL; invalid text never fails the job.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, F.lit(DATE_TEXT_FORMAT)))
+    return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, DATE_TEXT_FORMAT))

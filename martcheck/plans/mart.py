@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from martcheck.tables import MART_TABLE, read_table
 
 MART_COLUMNS = ["id", "account_num", "income", "outcome", "client_type"]
+MART_SCHEMA = "id bigint, account_num bigint, income bigint, outcome bigint, client_type string"
 
 
 def transfer_legs(operations: DataFrame) -> DataFrame:
@@ -53,7 +54,12 @@ def leg_totals(operations: DataFrame) -> DataFrame:
 
 def account_flows(accounts: DataFrame, operations: DataFrame) -> DataFrame:
     """The mart rows: ``id, account_num, income, outcome, client_type``."""
-    totals = leg_totals(operations)
+    return flows_from_totals(accounts, leg_totals(operations))
+
+
+def flows_from_totals(accounts: DataFrame, totals: DataFrame) -> DataFrame:
+    """The mart rows from per-account totals ``(account_num, income, outcome)``, one row per
+    account number (NULL totals count as 0)."""
     keys = ["id", "account_num", "client_type"]
     known = accounts.where(F.col("account_num").isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("copies"))

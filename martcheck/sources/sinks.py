@@ -45,3 +45,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str) -
     NULL.
     """
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files below ``path``, as the readers list them (markers and hidden files left out)."""
+    return list(spark.read.text(path).inputFiles())
