@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcheck.functions import strict_date
-from martcheck.plans.mart import account_flows
+from martcheck.plans.mart import ACCOUNT_FLOWS_CTE, account_flows
 from martcheck.tables import read_table
 
 VALID_CLIENT_TYPES = ("Ф", "Ю")  # personal (U+0424) and legal entity (U+042E)
@@ -176,6 +176,14 @@ def flow_totals_by_client_type(spark: SparkSession, tables_dir: str) -> DataFram
         F.count(F.lit(1)).alias("accounts"), F.sum("income").alias("income"), F.sum("outcome").alias("outcome"))
 
 
+# DuckDB: mart rows and summed flows per exact client-type text, over the mart statement.
+FLOW_TOTALS_BY_TYPE_SQL = ACCOUNT_FLOWS_CTE + """
+SELECT client_type, COUNT(*) AS accounts, CAST(SUM(income) AS BIGINT) AS income,
+       CAST(SUM(outcome) AS BIGINT) AS outcome
+FROM flows GROUP BY client_type
+"""
+
+
 def duplicate_account_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account numbers held by two or more rows, with how many rows and distinct versions.
 
