@@ -43,3 +43,53 @@ def tables_dir(data_root) -> str:
 def odd_dir(data_root) -> str:
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
     return os.path.join(data_root, "odd")
+
+
+def _norm(v):
+    import datetime as dt
+    import decimal
+    import math
+
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def duck_connection(tables_dir: str):
+    """A DuckDB connection with every stored table of ``tables_dir`` as a view of its name."""
+    import glob
+
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def same_rows(df, con, sql: str) -> None:
+    """Assert that ``df`` and the DuckDB statement return the same columns and the same bag of rows."""
+    from collections import Counter
+
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    want = Counter(tuple(_norm(x) for x in r) for r in res.fetchall())
+    got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    assert list(df.columns) == cols
+    only_spark = list((got - want).elements())[:3]
+    only_duck = list((want - got).elements())[:3]
+    assert got == want, f"spark-only {only_spark}; duckdb-only {only_duck}"
