@@ -86,3 +86,27 @@ def test_no_check_at_all_raises(spark):
     nothing = spark.createDataFrame([("checks/empty/notes.txt", "x")], "path string, content string")
     with pytest.raises(CheckFailed):
         raise_if_failed(summarize(run_suite(spark, nothing), nothing))
+
+
+def test_history_marks_when_a_check_began_failing(spark, tmp_path):
+    from datetime import datetime
+
+    from martcheck.plans.history import append_history, check_history
+
+    path = str(tmp_path / "history")
+    runs = [
+        (datetime(2024, 1, 1), [("s", "a", "PASS"), ("s", "b", "PASS"), ("s", "c", "FAIL")]),
+        (datetime(2024, 1, 2), [("s", "a", "FAIL"), ("s", "b", "PASS"), ("s", "c", "FAIL")]),
+        (datetime(2024, 1, 3), [("s", "a", "ERROR"), ("s", "b", "FAIL"), ("s", "c", "PASS")]),
+    ]
+    for run_at, rows in runs:
+        results = spark.createDataFrame([(s, n, "counts", st, None if st == "PASS" else "X") for s, n, st in rows],
+                                        "suite string, name string, kind string, status string, code string")
+        append_history(results, path, run_at)
+    got = {r["name"]: (r["runs"], r["passed_runs"], r["last_status"], r["failing_since"])
+           for r in check_history(spark.read.parquet(path)).collect()}
+    assert got == {
+        "a": (3, 1, "ERROR", datetime(2024, 1, 2)),
+        "b": (3, 2, "FAIL", datetime(2024, 1, 3)),
+        "c": (3, 1, "PASS", None),
+    }
