@@ -74,14 +74,14 @@ def ranked_accounts(keys: DataFrame) -> tuple[DataFrame, int]:
     """The account numbers with their 0-based rank in ascending order, and how many there are.
 
     The ranks come from a distributed sort plus per-partition counts (one small row per
-    partition), never from a single-task window. The ranked table is checkpointed to the shared
-    folder so that both joins that read it, and any recomputation after a lost executor, see the
-    same ranks.
+    partition), never from a single-task window. :func:`with_positions` checkpoints the sorted
+    keys to the shared folder, so both joins that read the ranks, and any recomputation after a
+    lost executor, see the same ranks.
     """
     from martcheck.operators import with_positions
 
     ranked = with_positions(keys, [F.col("account_num").asc()], name="rank").select(
-        (F.col("rank") - 1).alias("rank"), "account_num").checkpoint()
+        (F.col("rank") - 1).alias("rank"), "account_num")
     total = ranked.agg(F.count(F.lit(1))).collect()[0][0]
     return ranked, total
 
