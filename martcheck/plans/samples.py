@@ -224,3 +224,60 @@ SEEDED_CLIENT_TYPES_SQL = f"""
 SELECT account_num AS row_id, ['Ф', 'Ю', 'Ю'][1 + {_duck_hash('client_type', 'account_num')} % 3] AS value
 FROM (SELECT DISTINCT account_num FROM bank_accounts WHERE account_num IS NOT NULL)
 """
+
+
+def _duck_list(values: list[str]) -> str:
+    return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
+
+
+def _duck_day(field: str, key: str, min_year: int, max_year: int) -> str:
+    return (f"strftime(DATE '{min_year}-01-01' + CAST({_duck_hash(field, key)} % "
+            f"(DATE '{max_year}-01-01' - DATE '{min_year}-01-01') AS INTEGER), '%d.%m.%Y')")
+
+
+# DuckDB: the stand-in people, seed 42, one per distinct user_id.
+SAMPLE_USERS_SQL = f"""
+SELECT user_id,
+       {_duck_list(SURNAMES)}[1 + {_duck_hash('last_nm', 'user_id')} % {len(SURNAMES)}] AS last_nm,
+       {_duck_list(FIRST_NAMES)}[1 + {_duck_hash('first_nm', 'user_id')} % {len(FIRST_NAMES)}] AS first_nm,
+       {_duck_list(PATRONYMICS)}[1 + {_duck_hash('middle_nm', 'user_id')} % {len(PATRONYMICS)}] AS middle_nm,
+       {_duck_day('birth_dt', 'user_id', 1950, 2000)} AS birth_dt
+FROM (SELECT DISTINCT CAST(user_id AS BIGINT) AS user_id FROM bank_users WHERE user_id IS NOT NULL)
+"""
+
+# DuckDB: the stand-in companies, seed 42, one per distinct company_id.
+SAMPLE_COMPANIES_SQL = f"""
+SELECT company_id, '{COMPANY_PREFIX}' || CAST(company_id AS VARCHAR) AS company_name,
+       {_duck_day('birth_dt', 'company_id', 2015, 2022)} AS birth_dt
+FROM (SELECT DISTINCT CAST(company_id AS BIGINT) AS company_id FROM bank_companies WHERE company_id IS NOT NULL)
+"""
+
+# DuckDB: the stand-in accounts, seed 42, one per distinct account number.
+SAMPLE_ACCOUNTS_SQL = f"""
+SELECT account_num,
+       CAST(1000 + {_duck_hash('account_balance', 'account_num')} % 99000 AS BIGINT) AS account_balance,
+       {_duck_day('open_dt', 'account_num', 2015, 2022)} AS open_dt,
+       CAST(floor((account_num + 1) / 2) AS BIGINT) AS id,
+       CASE WHEN account_num % 2 <> 0 THEN '{PERSONAL}' ELSE '{LEGAL}' END AS client_type
+FROM (SELECT DISTINCT CAST(account_num AS BIGINT) AS account_num FROM bank_accounts WHERE account_num IS NOT NULL)
+"""
+
+# DuckDB: the stand-in transfers, seed 42: sender and recipient are the accounts whose 0-based
+# rank in ascending account-number order equals the drawn rank.
+SAMPLE_OPERATIONS_SQL = f"""
+WITH ranked AS (
+    SELECT account_num, ROW_NUMBER() OVER (ORDER BY account_num) - 1 AS rank
+    FROM (SELECT DISTINCT CAST(account_num AS BIGINT) AS account_num FROM bank_accounts WHERE account_num IS NOT NULL)
+), total AS (SELECT COUNT(*) AS n FROM ranked),
+draws AS (
+    SELECT operation_id,
+           {_duck_hash('account_num', 'operation_id')} % (SELECT n FROM total) AS s_rank,
+           {_duck_hash('account_num_recipient', 'operation_id')} % (SELECT n FROM total) AS r_rank,
+           CAST(1000 + {_duck_hash('operation_sum', 'operation_id')} % 99000 AS BIGINT) AS operation_sum,
+           {_duck_day('operation_date', 'operation_id', 2015, 2022)} AS operation_date
+    FROM (SELECT DISTINCT CAST(operation_id AS BIGINT) AS operation_id FROM bank_operations
+          WHERE operation_id IS NOT NULL)
+)
+SELECT d.operation_id, s.account_num, r.account_num AS account_num_recipient, d.operation_sum, d.operation_date
+FROM draws d JOIN ranked s ON s.rank = d.s_rank JOIN ranked r ON r.rank = d.r_rank
+"""
