@@ -81,3 +81,18 @@ def test_daily_totals_count_late_rows(spark):
         dt.date(2024, 1, 15): (1, 9),
         None: (1, 4),
     }
+
+
+def test_a_replayed_batch_replaces_its_own_output(spark):
+    """A micro-batch cut short is replayed with the same batch id; its rows count once."""
+    _, store, _ = _paths()
+    batch = _rows(spark, FIRST)
+    flows.write_batch(flows.leg_totals(batch), store, 0)
+    flows.write_batch(flows.leg_totals(batch), store, 0)  # the replay
+    flows.write_batch(flows.leg_totals(_rows(spark, SECOND)), store, 1)
+    log = flows.read_log(spark, store, flows.FLOW_LOG_SCHEMA)
+    assert sorted(r["batch_id"] for r in log.select("batch_id").distinct().collect()) == [0, 1]
+    got = {r["account_num"]: (r["income"], r["outcome"])
+           for r in log.groupBy("account_num").agg({"income": "sum", "outcome": "sum"})
+           .withColumnsRenamed({"sum(income)": "income", "sum(outcome)": "outcome"}).collect()}
+    assert got[10] == (5 + 7 + 9, 100 + 7 + 150)  # a doubled replay would give (33, 364)
