@@ -8,7 +8,8 @@ cut short is replayed with the same batch id, and every write below replaces the
 batch id instead of adding to it. No row is lost or counted twice.
 
 The stored results are logs of per-batch partial results, partitioned by ``batch_id``, merged
-when read. A batch costs work in proportion to its own rows, not to the whole history, and no
+when read. :func:`compact_log` writes the merged log as a snapshot; readers given the snapshot
+folder read the newest snapshot plus the batches after it, so reads stay bounded as the log grows. A batch costs work in proportion to its own rows, not to the whole history, and no
 job holds per-key state in the state store (the keys are accounts and operation ids, which grow
 with the data). Late rows need no watermark: a row counts in the batch it arrives in, however old
 its operation day is.
@@ -57,6 +58,53 @@ def read_log(spark: SparkSession, store_path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema + ", batch_id bigint")
 
 
+def _latest_snapshot(spark: SparkSession, snapshot_path: str | None) -> tuple[DataFrame | None, int | None]:
+    """The newest snapshot at ``snapshot_path`` (without its ``upto_batch`` column) and the last
+    batch id it covers; ``(None, None)`` when there is none."""
+    if snapshot_path is None:
+        return None, None
+    try:
+        snapshots = spark.read.parquet(snapshot_path)
+    except Exception:  # nothing compacted yet: the folder does not exist
+        return None, None
+    upto = snapshots.agg(F.max("upto_batch")).first()[0]  # one scalar
+    if upto is None:
+        return None, None
+    return snapshots.where(F.col("upto_batch") == F.lit(upto)).drop("upto_batch"), upto
+
+
+def log_rows(spark: SparkSession, store_path: str, schema: str, snapshot_path: str | None = None) -> DataFrame:
+    """The rows to merge for the current result: the newest snapshot, if any, plus the batches
+    stored after it. Older batch partitions are pruned, not read, so reading costs the snapshot
+    and the recent batches however long the log grows."""
+    log = read_log(spark, store_path, schema)
+    snapshot, upto = _latest_snapshot(spark, snapshot_path)
+    if snapshot is None:
+        return log.drop("batch_id")
+    return snapshot.unionByName(log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id"))
+
+
+def compact_log(spark: SparkSession, store_path: str, snapshot_path: str, schema: str,
+                merge: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Write ``merge`` of everything logged so far as a snapshot covering up to the last stored
+    batch id, and return that id (``None`` while the log is empty).
+
+    Nothing is removed: batch partitions stay where they are, and readers given
+    ``snapshot_path`` simply skip those the newest snapshot covers. A snapshot that already
+    exists for the same last batch is kept as it is, so running compaction twice is harmless.
+    """
+    upto = read_log(spark, store_path, schema).agg(F.max("batch_id")).first()[0]  # one scalar
+    if upto is None:
+        return None
+    _, covered = _latest_snapshot(spark, snapshot_path)
+    if covered is not None and covered >= upto:
+        return covered
+    rows = merge(log_rows(spark, store_path, schema, snapshot_path))
+    rows.withColumn("upto_batch", F.lit(upto).cast("bigint")).write.mode("append") \
+        .partitionBy("upto_batch").parquet(snapshot_path)
+    return upto
+
+
 def run_available(stream: DataFrame, per_batch: Callable[[DataFrame, int], None], checkpoint_path: str,
                   name: str | None = None) -> None:
     """Process everything that has arrived in ``stream`` with ``per_batch``, then stop.
@@ -89,15 +137,20 @@ def stream_account_flows(spark: SparkSession, feed_path: str, store_path: str, c
     run_available(feed_stream(spark, feed_path, max_files_per_trigger), per_batch, checkpoint_path)
 
 
+def merge_flows(rows: DataFrame) -> DataFrame:
+    """Per-account totals over logged flow rows (or a snapshot plus later batches)."""
+    return rows.groupBy("account_num").agg(F.sum("income").alias("income"), F.sum("outcome").alias("outcome"))
+
+
 def current_account_flows(spark: SparkSession, accounts: DataFrame, store_path: str,
-                          publish_path: str | None = None) -> DataFrame:
+                          publish_path: str | None = None, snapshot_path: str | None = None) -> DataFrame:
     """The mart over everything the flow log holds, registered as ``dm_sum_operations``.
 
     With ``publish_path``, the mart is also stored there (replacing the previous copy) and the
-    stored copy is what is registered and returned.
+    stored copy is what is registered and returned. With ``snapshot_path`` (see
+    :func:`compact_log`), the log is read from its newest snapshot on.
     """
-    log = read_log(spark, store_path, FLOW_LOG_SCHEMA)
-    totals = log.groupBy("account_num").agg(F.sum("income").alias("income"), F.sum("outcome").alias("outcome"))
+    totals = merge_flows(log_rows(spark, store_path, FLOW_LOG_SCHEMA, snapshot_path))
     mart = flows_from_totals(accounts, totals)
     if publish_path:
         return publish_mart(spark, mart, publish_path)
@@ -135,9 +188,14 @@ def stream_latest_versions(spark: SparkSession, feed_path: str, store_path: str,
     run_available(feed_stream(spark, feed_path, max_files_per_trigger), per_batch, checkpoint_path)
 
 
-def current_versions(spark: SparkSession, store_path: str) -> DataFrame:
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """The latest version per operation id over logged version rows."""
+    return latest_versions(rows.select(*OPERATION_COLUMNS))
+
+
+def current_versions(spark: SparkSession, store_path: str, snapshot_path: str | None = None) -> DataFrame:
     """The current row per operation id over every stored batch, whatever their arrival order."""
-    return latest_versions(read_log(spark, store_path, VERSION_LOG_SCHEMA).select(*OPERATION_COLUMNS))
+    return merge_versions(log_rows(spark, store_path, VERSION_LOG_SCHEMA, snapshot_path))
 
 
 # --- count and amount per operation day ---------------------------------------------------------
@@ -160,12 +218,17 @@ def stream_daily_totals(spark: SparkSession, feed_path: str, store_path: str, ch
     run_available(feed_stream(spark, feed_path, max_files_per_trigger), per_batch, checkpoint_path)
 
 
-def current_daily_totals(spark: SparkSession, store_path: str) -> DataFrame:
+def merge_days(rows: DataFrame) -> DataFrame:
+    """Rows and amounts per operation day over logged day rows (``amount`` NULL while no amount
+    was given)."""
+    return rows.groupBy("operation_day").agg(
+        F.sum("transfers").cast("bigint").alias("transfers"), F.sum("amount").cast("bigint").alias("amount"))
+
+
+def current_daily_totals(spark: SparkSession, store_path: str, snapshot_path: str | None = None) -> DataFrame:
     """Per operation day over every stored batch; ``amount`` is 0 when no amount was given."""
-    log = read_log(spark, store_path, DAY_LOG_SCHEMA)
-    return log.groupBy("operation_day").agg(
-        F.sum("transfers").cast("bigint").alias("transfers"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount"))
+    merged = merge_days(log_rows(spark, store_path, DAY_LOG_SCHEMA, snapshot_path))
+    return merged.select("operation_day", "transfers", F.coalesce(F.col("amount"), F.lit(0)).cast("bigint").alias("amount"))
 
 
 # DuckDB: the current row per operation id over the whole feed.

@@ -96,3 +96,45 @@ def test_a_replayed_batch_replaces_its_own_output(spark):
            for r in log.groupBy("account_num").agg({"income": "sum", "outcome": "sum"})
            .withColumnsRenamed({"sum(income)": "income", "sum(outcome)": "outcome"}).collect()}
     assert got[10] == (5 + 7 + 9, 100 + 7 + 150)  # a doubled replay would give (33, 364)
+
+
+def test_reads_through_snapshots_equal_reads_of_the_whole_log(spark):
+    feed, store, ck = _paths()
+    snapshots = store + "-snapshots"
+    accounts = spark.createDataFrame([(1, 10, "Ф"), (2, 20, "Ю"), (3, 30, "Ф")],
+                                     "id bigint, account_num bigint, client_type string")
+    logs = [
+        (flows.stream_account_flows, flows.FLOW_LOG_SCHEMA, flows.merge_flows,
+         lambda snap: flows.current_account_flows(spark, accounts, store + "/flows", snapshot_path=snap)),
+        (flows.stream_latest_versions, flows.VERSION_LOG_SCHEMA, flows.merge_versions,
+         lambda snap: flows.current_versions(spark, store + "/versions", snap)),
+        (flows.stream_daily_totals, flows.DAY_LOG_SCHEMA, flows.merge_days,
+         lambda snap: flows.current_daily_totals(spark, store + "/days", snap)),
+    ]
+    names = ["flows", "versions", "days"]
+    assert flows.compact_log(spark, store + "/flows", snapshots + "/flows", flows.FLOW_LOG_SCHEMA,
+                             flows.merge_flows) is None  # nothing logged yet
+    for rows in (FIRST, SECOND, [(7, 20, 30, 11, "03.03.2024", T0 + dt.timedelta(days=2))]):
+        _land(_rows(spark, rows), feed)
+        for (job, schema, merge, current), name in zip(logs, names):
+            job(spark, feed, f"{store}/{name}", f"{ck}/{name}")
+            whole = current(None)
+            upto = flows.compact_log(spark, f"{store}/{name}", f"{snapshots}/{name}", schema, merge)
+            again = flows.compact_log(spark, f"{store}/{name}", f"{snapshots}/{name}", schema, merge)
+            assert upto is not None and again == upto
+            assert _same(current(f"{snapshots}/{name}"), whole)
+    # a batch stored after the newest snapshot is read from the log
+    _land(_rows(spark, [(8, 10, 20, 2, "04.03.2024", T0 + dt.timedelta(days=3))]), feed)
+    for (job, _, _, current), name in zip(logs, names):
+        job(spark, feed, f"{store}/{name}", f"{ck}/{name}")
+        assert _same(current(f"{snapshots}/{name}"), current(None))
+
+
+def test_batches_covered_by_a_snapshot_are_pruned(spark):
+    feed, store, ck = _paths()
+    _land(_rows(spark, FIRST), feed)
+    flows.stream_daily_totals(spark, feed, store, ck)
+    upto = flows.compact_log(spark, store, store + "-snapshots", flows.DAY_LOG_SCHEMA, flows.merge_days)
+    rows = flows.log_rows(spark, store, flows.DAY_LOG_SCHEMA, store + "-snapshots")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "(batch_id#" in plan and f"> {upto})" in plan and "PartitionFilters: [isnotnull(batch_id" in plan
