@@ -110,3 +110,20 @@ def test_history_marks_when_a_check_began_failing(spark, tmp_path):
         "b": (3, 2, "FAIL", datetime(2024, 1, 3)),
         "c": (3, 1, "PASS", None),
     }
+
+
+def test_suite_read_from_a_folder(spark, tmp_path):
+    from martcheck.sources.check_files import read_check_folder
+
+    suite_dir = tmp_path / "checks" / "folder"
+    suite_dir.mkdir(parents=True)
+    (suite_dir / "test_1_source_constants.sql").write_text("SELECT 1 AS a WHERE false")
+    (suite_dir / "test_1_target_constants.sql").write_text("")  # empty: expects no rows
+    (suite_dir / "test_2_source_counts.sql").write_text("SELECT COUNT(*) FROM VALUES (1), (2) AS t(x)")
+    (suite_dir / "test_2_target_counts.sql").write_text("SELECT 2")
+    (suite_dir / "test_3_source_arrays.sql").write_text("SELECT 'й'")  # non-ASCII text survives
+    (suite_dir / "test_3_target_arrays.sql").write_text("SELECT 'й'", encoding="utf-8")
+    files = read_check_folder(spark, str(tmp_path))
+    assert {r["path"] for r in files.collect()} == {f"checks/folder/{p.name}" for p in suite_dir.iterdir()}
+    got = {r["name"]: r["status"] for r in run_suite(spark, files).collect()}
+    assert got == {"test_1_constants": "PASS", "test_2_counts": "PASS", "test_3_arrays": "PASS"}
