@@ -248,7 +248,8 @@ def typed_expected_rows(expected: DataFrame, schema: T.StructType) -> DataFrame:
     return expected.select("pos", *cols, bad.alias("bad"))
 
 
-def check_constants(actual: DataFrame, expected: DataFrame, ordered: bool = True) -> DataFrame:
+def check_constants(actual: DataFrame, expected: DataFrame, ordered: bool = True,
+                    n_expected: int | None = None) -> DataFrame:
     """Check a query against expected rows given as text fields.
 
     ``expected`` has ``pos`` (1-based) and ``fields`` (array of text). Each field is read as the
@@ -260,6 +261,8 @@ def check_constants(actual: DataFrame, expected: DataFrame, ordered: bool = True
     the query as written, so a sorted query keeps its order (a sort under a limit is planned as a
     distributed top-n); at most ``n`` rows are compared. ``source_only`` and ``target_only`` are
     NULL. ``ordered=False`` matches rows copy for copy in any order and reports surplus copies.
+    ``n_expected``, when the caller already knows it, is the number of expected rows; otherwise
+    they are counted here.
     """
     schema = actual.schema
     n_cols = len(schema.fields)
@@ -271,7 +274,8 @@ def check_constants(actual: DataFrame, expected: DataFrame, ordered: bool = True
             exp = exp.select(F.lit(0).alias("col_1"), "bad")
         return check_rows(act, exp, mode="bag")
 
-    n_expected = expected.count()
+    if n_expected is None:
+        n_expected = expected.count()
     act = _positional(actual).limit(n_expected).withColumn(
         "a_pos", F.monotonically_increasing_id() + 1)
     exp = typed.withColumnRenamed("pos", "e_pos")
