@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from martcheck.llm.encoding import tokenizer_file
 from martcheck.llm.mixing import count_words, mix_sources
@@ -36,7 +37,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _whole_characters(data: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in data:
         yield batch.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
