@@ -104,13 +104,14 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _windows(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For all windows of ``rows(data, first, at)``: the row each is of, and a hash of its bytes and of its
-    place before the anchor."""
+    """For all windows of ``rows(anchor, data, first, at)``: the row each is of, and a hash of its bytes, of its
+    anchor and of its place before the anchor."""
     owners, names = [], []
-    for i, (data, first, at) in enumerate(zip(rows["data"], rows["first"], rows["at"])):
+    anchors = mix(rows["anchor"].to_numpy().view(np.uint64))
+    for i, (anchor, data, first, at) in enumerate(zip(anchors, rows["data"], rows["first"], rows["at"])):
         starts = np.arange(len(data) - length + 1)
         own = _Hashes(data, _BYTE_CODES[1]).of(starts, starts + length)
-        names.append(own ^ mix((at - first - starts).astype(np.uint64)))
+        names.append(own ^ mix((at - first - starts).astype(np.uint64) + anchor))
         owners.append(np.full(len(starts), i))
     return np.concatenate(owners), np.concatenate(names).view(np.int64)
 
@@ -170,7 +171,10 @@ def repeated_windows(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     cut.select("doc_id", F.explode(F.arrays_zip("runs", "data")).alias("x")).select(
         "doc_id", "x.runs.*", "x.data").write.parquet(path := new_work_dir(spark, "edges"))
     edges = spark.read.parquet(path)
-    few = edges.where(F.col("kinds") <= GROUP_ROWS).groupBy("anchor").applyInPandas(
+    rare = edges.where(F.col("kinds") <= GROUP_ROWS)
+    # Groups hold about GROUP_ROWS runs of whole anchors.
+    group = F.pmod(F.xxhash64("anchor"), F.lit(rare.count() // GROUP_ROWS + 1)).alias("group")
+    few = rare.groupBy(group).applyInPandas(
         _compare_windows(length), "doc_id long, first int, last int")
     named = edges.where(F.col("kinds") > GROUP_ROWS).mapInPandas(
         _name_windows(length), "anchor long, name long, doc_id long, first int")
