@@ -248,6 +248,14 @@ def typed_expected_rows(expected: DataFrame, schema: T.StructType) -> DataFrame:
     return expected.select("pos", *cols, bad.alias("bad"))
 
 
+def evaluated_count(df: DataFrame) -> DataFrame:
+    """The number of rows of ``df`` as ``n``, counted with every column computed: a plain count drops the
+    columns, and a value that cannot be computed would go unnoticed."""
+    values = [_comparable(F.col(f"col_{i + 1}"), f.dataType) for i, f in enumerate(df.schema.fields)]
+    nothing = F.sum(F.pmod(F.xxhash64(F.lit(0), *values), F.lit(1)))
+    return _positional(df).agg((F.count(F.lit(1)) + F.coalesce(nothing, F.lit(0))).alias("n"))
+
+
 def check_constants(actual: DataFrame, expected: DataFrame, ordered: bool = True,
                     n_expected: int | None = None) -> DataFrame:
     """Check a query against expected rows given as text fields.
@@ -287,7 +295,7 @@ def check_constants(actual: DataFrame, expected: DataFrame, ordered: bool = True
     position = F.coalesce(F.col("e_pos"), F.col("a_pos"))
     mismatch_rows = joined.agg(F.count_if(~matched).alias("m"),
                                F.min(F.when(~matched, position)).alias("first"))
-    counts = actual.select(F.lit(1).alias("one")).agg(F.count(F.lit(1)).alias("n"))
+    counts = evaluated_count(actual)
     combined = counts.select(F.lit("n").alias("tag"), F.col("n").alias("v"),
                              F.lit(None).cast("bigint").alias("w")).unionByName(
         mismatch_rows.select(F.lit("m").alias("tag"), F.col("m").alias("v"), F.col("first").alias("w")))

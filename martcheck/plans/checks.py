@@ -134,7 +134,7 @@ FROM (SELECT CAST(SUM(sn) AS BIGINT) AS sv, CAST(SUM(tn) AS BIGINT) AS tv,
 
 def trim_spaces(col):
     """``col`` without leading and trailing U+0020 spaces; tabs and other white space stay."""
-    return F.regexp_replace(col, "^ +| +$", "")
+    return F.trim(col)
 
 
 def diff_client_type_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,24 +92,21 @@ def publish_mart(spark: SparkSession, mart: DataFrame, path: str) -> DataFrame:
     return stored
 
 
-# The mart written the way its definition reads, with two join-and-group branches over the raw
-# tables; used as the prototype the built mart is reconciled against.
+# The mart recomputed from its sources, to reconcile the built one with: what each account received
+# and sent is summed before it meets the accounts, where repeated account rows multiply it.
 MART_PROTOTYPE_SQL = """
-SELECT b.id, b.account_num, SUM(b.income) AS income, SUM(b.outcome) AS outcome, b.client_type
-FROM (
-    SELECT a.id, a.account_num, COALESCE(SUM(o.operation_sum), 0) AS income,
-           CAST(0 AS BIGINT) AS outcome, a.client_type
-    FROM bank_accounts a
-    LEFT JOIN bank_operations o ON a.account_num = o.account_num_recipient
-    GROUP BY a.id, a.account_num, a.client_type
-    UNION ALL
-    SELECT a.id, a.account_num, CAST(0 AS BIGINT) AS income,
-           COALESCE(SUM(o.operation_sum), 0) AS outcome, a.client_type
-    FROM bank_accounts a
-    LEFT JOIN bank_operations o ON a.account_num = o.account_num
-    GROUP BY a.id, a.account_num, a.client_type
-) b
-GROUP BY b.id, b.account_num, b.client_type
+WITH received AS (
+    SELECT account_num_recipient AS num, SUM(operation_sum) AS total FROM bank_operations GROUP BY ALL
+), sent AS (
+    SELECT account_num AS num, SUM(operation_sum) AS total FROM bank_operations GROUP BY ALL
+), held AS (
+    SELECT id, account_num, client_type, COUNT(*) AS copies FROM bank_accounts GROUP BY ALL
+)
+SELECT held.id, held.account_num, COALESCE(received.total * held.copies, 0) AS income,
+       COALESCE(sent.total * held.copies, 0) AS outcome, held.client_type
+FROM held
+LEFT JOIN received ON received.num = held.account_num
+LEFT JOIN sent ON sent.num = held.account_num
 """
 
 # DuckDB: the mart as one outer join per side over the raw tables.

@@ -78,31 +78,22 @@ MART_ROWS_ABOVE_TWO_SQL = ACCOUNT_FLOWS_CTE + "SELECT COUNT(*) AS row_count FROM
 
 # Spark SQL: the mart prototype as queries nested two deep in FROM, counted by the outer query.
 NESTED_PROTOTYPE_COUNT_SPARK_SQL = """
-SELECT COUNT(1) AS row_count
+SELECT COUNT(*) AS row_count
 FROM (
-    SELECT m.id, m.account_num, m.client_type,
-           SUM(m.income) AS income, SUM(m.outcome) AS outcome
-    FROM (
-        SELECT a.id, a.account_num, a.client_type,
-               o.operation_sum AS income, CAST(NULL AS BIGINT) AS outcome
-        FROM bank_accounts a
-        LEFT JOIN bank_operations o ON a.account_num = o.account_num_recipient
-        UNION ALL
-        SELECT a.id, a.account_num, a.client_type,
-               CAST(NULL AS BIGINT) AS income, o.operation_sum AS outcome
-        FROM bank_accounts a
-        LEFT JOIN bank_operations o ON a.account_num = o.account_num
-    ) m
-    GROUP BY m.id, m.account_num, m.client_type
-) p
+    SELECT held.id, held.account_num, held.client_type, SUM(moved.amount) AS turnover
+    FROM (SELECT DISTINCT id, account_num, client_type FROM bank_accounts) held
+    LEFT JOIN (
+        SELECT account_num, SUM(operation_sum) AS amount FROM bank_operations GROUP BY account_num
+    ) moved ON moved.account_num = held.account_num
+    GROUP BY held.id, held.account_num, held.client_type
+) prototype
 """
 
 
 def derived_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the mart prototype written as nested subqueries in FROM, counted.
 
-    The optimizer sees that only the grouping keys of the accounts reach the count, so it
-    drops both outer joins and counts distinct account triples.
+    Transfers are summed per account before the join, so a busy account is one row there.
     """
     register_tables(spark, tables_dir, ("bank_accounts", "bank_operations"))
     return spark.sql(NESTED_PROTOTYPE_COUNT_SPARK_SQL)

@@ -57,8 +57,9 @@ EXPORTS = {
 }
 
 # One field: quoted sections (which may hold ';'), other characters except ';', or a lone quote.
-_FIELD = r';((?:"[^"]*"|[^;"]|")*)'
-_NUMBER = r"^[+-]?[0-9]+$"
+# Possessive repeats keep the matcher from recursing once per character of a long field.
+_FIELD = r';((?:"[^"]*+"|[^;"]++|")*+)'
+_NUMBER = r"\A[+-]?[0-9]+\z"
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from martcheck.functions.dates import strict_date
 from martcheck.plans.mart import flows_from_totals, leg_totals, publish_mart
-from martcheck.tables import MART_TABLE
+from martcheck.tables import MART_TABLE, resolved_path
 
 OPERATIONS_SCHEMA = (
     "operation_id bigint, account_num bigint, account_num_recipient bigint, operation_sum bigint, "
@@ -52,21 +52,17 @@ def write_batch(df: DataFrame, store_path: str, batch_id: int) -> None:
 
 def read_log(spark: SparkSession, store_path: str, schema: str) -> DataFrame:
     """The stored log at ``store_path``; an empty table of ``schema`` before the first batch."""
-    try:
-        return spark.read.parquet(store_path)
-    except Exception:  # nothing stored yet: the folder does not exist
+    if not resolved_path(spark, store_path)[1]:
         return spark.createDataFrame([], schema + ", batch_id bigint")
+    return spark.read.parquet(store_path)
 
 
 def _latest_snapshot(spark: SparkSession, snapshot_path: str | None) -> tuple[DataFrame | None, int | None]:
     """The newest snapshot at ``snapshot_path`` (without its ``upto_batch`` column) and the last
     batch id it covers; ``(None, None)`` when there is none."""
-    if snapshot_path is None:
-        return None, None
-    try:
-        snapshots = spark.read.parquet(snapshot_path)
-    except Exception:  # nothing compacted yet: the folder does not exist
+    if snapshot_path is None or not resolved_path(spark, snapshot_path)[1]:
         return None, None
+    snapshots = spark.read.parquet(snapshot_path)
     upto = snapshots.agg(F.max("upto_batch")).first()[0]  # one scalar
     if upto is None:
         return None, None

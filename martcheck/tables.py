@@ -42,6 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def resolved_path(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """``path`` as the file system that holds it names it (absolute, percent-encoded), and whether it exists."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    store = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(found).toUri().toString(), store.exists(found)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder below the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/martcheck/{label}-{uuid.uuid4().hex}"

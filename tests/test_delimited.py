@@ -82,3 +82,11 @@ def test_mart_round_trip_through_delimited_text(spark):
     assert raised
     write_delimited(mart.limit(0), out, mode="overwrite")
     assert read_delimited(spark, out, mart.schema).count() == 0
+
+
+def test_long_fields_and_a_carriage_return_inside_a_number(spark):
+    long = "x" * 300_000
+    lines = spark.createDataFrame([("Bank.Operations/a.csv", 2, f"1\r;2;3;4;{long}"), ("Bank.Operations/a.csv", 3, "5;2;3;4;d")],
+                                  "file_name string, line_no long, line string")
+    rows = read_export(lines, "Bank.Operations/").orderBy("operation_id").collect()
+    assert [r["operation_id"] for r in rows] == [None, 5] and rows[0]["operation_date"] == long
