@@ -156,13 +156,10 @@ def repeated_windows(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         F.count(F.lit(1)).alias("n"), (F.min("around") == F.max("around")).alias("agree")).where("n > 1").drop("n")
     runs.join(anchors, "anchor").write.parquet(path := new_work_dir(spark, "repeated-anchors"))
     found = spark.read.parquet(path)
-    whole = found.where("agree").select("doc_id", "first", "last")
-
-    mixed = found.where("not agree")
-    kinds = mixed.groupBy("anchor", "around").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "last", "at")).alias("one"))
-    several = mixed.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
-        "doc_id", "first", "last")
+    stretches = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    whole = found.join(stretches, ["anchor", "around"]).select("doc_id", "first", "last")
+    kinds = found.where("not agree").groupBy("anchor", "around").agg(
+        F.min(F.struct("doc_id", "first", "last", "at")).alias("one"))
     sizes = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
     ones = kinds.join(sizes, "anchor").select("anchor", "kinds", "one.*").withColumn("end", F.col("last") + length)
     wanted = ones.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "kinds", "first", "end", "at")).alias("runs"))
@@ -180,7 +177,7 @@ def repeated_windows(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         _name_windows(length), "anchor long, name long, doc_id long, first int")
     common = named.groupBy("anchor", "name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     many = named.join(common, ["anchor", "name"]).select("doc_id", "first", F.col("first").alias("last"))
-    return whole.unionByName(several).unionByName(few).unionByName(many)
+    return whole.unionByName(few).unionByName(many)
 
 
 def _remove(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
