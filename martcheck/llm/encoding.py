@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 
-_WORDS_HELD = 1_000_000
+_WORDS_HELD = 500_000
 # A run of white space with a space inside: only there a space does not begin a new token.
 _SPACE_IN_RUN = re.compile(r"\s \s|\s $")
 _SAFE_BREAK = re.compile(r"(?<=\S)(?= )|(?<=\s)(?= \S)")
