@@ -23,6 +23,10 @@ from martcheck.llm.repeats import without_repeats
 from martcheck.tables import new_work_dir, read_table
 
 
+#: Passages of more than 50 words are removed where they repeat.
+REPEAT_WORDS = 51
+
+
 def keep_wanted(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out poor and toxic documents, by their text and the record of their source."""
     model = fit_on_labels(docs, read_table(spark, tables_dir, "labels"))
@@ -44,9 +48,10 @@ def _whole_characters(data: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages that occur more than once; a character cut in two goes, and NULL texts stay NULL."""
+    """Remove passages of more than 50 words that occur more than once, and such strings of 400 bytes, which
+    also covers text without spaces. A character cut in two goes, and NULL texts stay NULL."""
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"], F.col("text").isNull().alias("no_text"))
-    cut = without_repeats(docs.select("doc_id", "text", others.alias("doc")))
+    cut = without_repeats(docs.select("doc_id", "text", others.alias("doc")), words=REPEAT_WORDS)
     text = F.when(~F.col("doc.no_text"), _whole_characters("kept"))
     values = {"text": text, "n_chars": F.when(~F.col("doc.no_text"), F.char_length(text)).cast("bigint")}
     return cut.select(*[values.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from martcheck.llm import fingerprints, languages, licenses, mixing, near_duplicates, packing, quality, repeats, token_files, vectors
+import corpus_pipeline
+from martcheck.llm import fingerprints, languages, licenses, mixing, near_duplicates, packing, posting_groups, quality, repeats, token_files, vectors
 from martcheck.llm.encoding import tokenizer_file
 from martcheck.llm.words import shingles
 
@@ -102,6 +103,21 @@ def test_token_files_give_back_every_id(spark, docs, tmp_path, monkeypatch):
 
 def test_grammar_compression_round_trip_and_random_access():
     draw = np.random.default_rng(1)
+def test_corpus_keeps_no_repeated_passage_of_more_than_50_words(spark):
+    draw = random.Random(6)
+    fresh = (f"{a}{i}" for i in range(10_000) for a in "xyz")
+    some = lambda k: [next(fresh) for _ in range(k)]
+    long, short = draw.choices(WORDS, k=51), draw.choices(WORDS, k=50)
+    unspaced = "".join(some(200))
+    assert len(" ".join(long)) < 400 <= len(unspaced)
+    parts = [(some(9), some(70)) for _ in range(6)]
+    passages = [" ".join(long), "\n".join(long), " ".join(short), " ".join(short), unspaced, unspaced]
+    rows = [(i, f"{' '.join(a)} {p} {' '.join(b)}") for i, ((a, b), p) in enumerate(zip(parts, passages))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r["doc_id"]: "".join(r["text"].split()) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {i: "".join(a + (short if i in (2, 3) else []) + b) for i, (a, b) in enumerate(parts)}
+
+
     ids = np.concatenate([draw.integers(0, 6, 4000), np.zeros(999, int), np.tile([5, 6, 7], 700)]).astype(np.uint32)
     symbols, rules = token_files.compress(ids, 1000)
     assert len(symbols) < len(ids) / 2 and (token_files.expand(symbols, rules, 1000) == ids).all()
