@@ -77,7 +77,8 @@ def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, bl
 
     ``postings(id, key)`` holds distinct rows, ``payloads(id, payload)`` one row per id. Groups of
     more than ``block_rows`` members are compared in several blocks, the hub in each; members not
-    linked to the hub there are then taken to all other blocks of their group.
+    linked to the hub there are then compared with all other blocks of their group, those of one block
+    with one other block at a time, so no task holds more than two blocks.
     """
     spark = postings.sparkSession
     members = _hubs(postings, block_rows)
@@ -90,10 +91,11 @@ def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, bl
     placed = members.select(
         "hub", "id", "blocks", F.lit(False).alias("settled"),
         F.explode(F.when(F.col("id") == F.col("hub"), every).otherwise(F.array(own))).alias("block"))
-    placed = placed.withColumn("guest", (F.col("id") == F.col("hub")) & (F.col("block") != own))
+    placed = placed.withColumn("guest", (F.col("id") == F.col("hub")) & (F.col("block") != own)).withColumn(
+        "home", F.col("block"))
 
     def compared(rows: DataFrame) -> DataFrame:
-        return rows.join(payloads, "id").groupBy("hub", "block").applyInPandas(
+        return rows.join(payloads, "id").groupBy("hub", "block", "home").applyInPandas(
             _block_links(compare), "a long, b long, hub long, block int, open boolean")
 
     compared(placed).write.parquet(path := new_work_dir(spark, "links"))
@@ -104,8 +106,8 @@ def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, bl
     if left.isEmpty():
         return links
     guests = left.select("hub", "id", "home", F.explode(every).alias("block")).where("block <> home").select(
-        "hub", "id", "block", F.lit(False).alias("settled"), F.lit(True).alias("guest"))
+        "hub", "id", "block", "home", F.lit(False).alias("settled"), F.lit(True).alias("guest"))
     hosts = members.where("blocks > 1").select(
         "hub", "id", own.alias("block"), F.lit(True).alias("settled"), F.lit(False).alias("guest"))
-    asked = hosts.join(guests.select("hub", "block").distinct(), ["hub", "block"], "left_semi")
+    asked = hosts.join(guests.select("hub", "block", "home").distinct(), ["hub", "block"])
     return links.unionByName(compared(asked.unionByName(guests)).where("not open").select("a", "b"))

@@ -59,6 +59,19 @@ def test_near_duplicates_are_the_components_of_all_pairs(docs, monkeypatch, bloc
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (r["component_id"] == i) for i, r in rows.items())
 
 
+def test_members_unlike_their_hub_are_compared_two_blocks_at_a_time(spark):
+    def compare(payloads):
+        assert len(payloads) <= 48, "more than two blocks in one task"
+        values = payloads.to_numpy()
+        return lambda at: values == values[at]
+
+    # 160 members share their keys, and each is linked to one other.
+    items = spark.range(160)
+    postings = items.selectExpr("id", "explode(array(1L, 2L)) AS key")
+    links = posting_groups.linked_pairs(postings, items.selectExpr("id", "id % 80 AS payload"), compare, 16).collect()
+    assert {(min(r), max(r)) for r in links if r["a"] != r["b"]} == {(i, i + 80) for i in range(80)}
+
+
 def test_near_duplicate_vectors_are_those_of_all_pairs(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((12, 16))
