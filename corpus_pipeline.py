@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns the documents it leaves, with the columns it got;
-the last one returns where each piece of text lies in the sequences. ``run`` stores what a stage
+the last one returns the token ids of each piece of text and its place in the sequences. ``run`` stores what a stage
 returns before the next one reads it, so an interrupted stage repeats only its own work.
 """
 

@@ -4,11 +4,11 @@ Documents are encoded and cut into pieces only where they are longer than a sequ
 into groups of bounded size, so that groups pack side by side. Within a group, pieces are placed from
 long to short, each into the open sequence with the least room that still holds it. A segment tree over
 the possible remaining capacities finds that sequence in a number of steps logarithmic in the capacity.
+Only lengths are packed; the token ids stay in storage and are joined to their places.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -86,38 +86,43 @@ def _pieces(tokenizer: str, capacity: int, end_id: int) -> Callable[[Iterator[pd
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), width)):
                         own = ids[start : start + width]
-                        rows.append((doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                        rows.append((doc_id, piece, start // 4, len(own) // 4, own))
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
     return run
 
 
 def _pack_group(capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece"], kind="stable")
+        rows = rows.sort_values(["doc_id", "piece", "row"], kind="stable")
         sequences, offsets = best_fit_decreasing(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=(rows["pack"].to_numpy(np.int64) << 32) + sequences, offset=offsets).drop(columns="pack")
+        return pd.DataFrame({"row": rows["row"].to_numpy(), "offset": offsets,
+                             "sequence_id": (rows["pack"].to_numpy(np.int64) << 32) + sequences})
 
     return run
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
-    """Where each piece of ``docs(doc_id, text)`` lies in sequences of at most ``capacity`` tokens.
+    """The pieces of ``docs(doc_id, text)`` and their places in sequences of at most ``capacity`` tokens.
 
     Every text ends with ``end_id``; NULL and empty texts are that id alone. Returns ``doc_id, piece,
-    start, length, ids_crc32, sequence_id, offset``. Rows that repeat a ``doc_id`` are packed as
-    documents of their own. Other columns are ignored.
+    start, length, ids, sequence_id, offset``; ``ids`` holds the token ids of the piece as little-endian
+    unsigned 32-bit integers, and those of a sequence in the order of ``offset`` are its content. Rows
+    that repeat a ``doc_id`` are packed as documents of their own. Other columns are ignored.
     """
     spark = docs.sparkSession
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    schema = "doc_id long, piece int, start long, length long, ids binary"
     found = docs.select("doc_id", "text").mapInPandas(_pieces(tokenizer, capacity, end_id), schema)
-    found.write.parquet(path := new_work_dir(spark, "pieces"))
+    drawn = F.xxhash64("doc_id", "piece", F.crc32("ids"))
+    found.select("*", F.monotonically_increasing_id().alias("row"), drawn.alias("drawn")).write.parquet(path := new_work_dir(spark, "pieces"))
     pieces = spark.read.parquet(path)
     groups = -(-pieces.count() // GROUP_PIECES) or 1
-    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("pack").applyInPandas(_pack_group(capacity), schema + ", sequence_id long, offset long")
+    dealt = pieces.select("row", "doc_id", "piece", "length", F.pmod("drawn", F.lit(groups)).alias("pack"))
+    places = dealt.groupBy("pack").applyInPandas(_pack_group(capacity), "row long, offset long, sequence_id long")
+    return pieces.join(places, "row").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all ``documents`` into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """Where each piece of all ``documents`` lies in sequences of 2048 tokens, with a checksum of its ids."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

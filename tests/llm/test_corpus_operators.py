@@ -151,7 +151,10 @@ def test_packing_takes_the_tightest_sequence_and_leaves_no_gap(docs):
     rows = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=100).toPandas()
     for _, packed in rows.sort_values("offset").groupby("sequence_id"):
         assert packed["length"].sum() <= 100 and (packed["length"].cumsum() - packed["length"] == packed["offset"]).all()
-    assert set(rows["doc_id"]) == {r["doc_id"] for r in docs.collect()}
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    pieces = rows.sort_values("piece").groupby("doc_id")["ids"].agg(lambda ids: np.frombuffer(b"".join(ids), "<u4").tolist())
+    assert pieces.to_dict() == {
+        r["doc_id"]: [*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 0] for r in docs.collect()}
 
 
 def test_mix_meets_every_target_and_limit(docs):
