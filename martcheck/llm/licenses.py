@@ -103,8 +103,10 @@ STATEMENTS = [
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose", 2),
 ]
 
+#: Line ends, comment marks and punctuation may stand between the words.
 _GATE = (r"(?i)licen[sc]e|rights reserved|public domain|redistribution and|permission (?:is|to)|subject to|(?:terms|conditions) of"
-         r"|governed by|(?:licensed|released|distributed|published|available|provided|covered) (?:under|by)")
+         r"|governed by|(?:licensed|released|distributed|published|available|provided|covered) (?:under|by)"
+         ).replace(" ", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+")
 _WORD = "[0-9A-Za-z\\x{80}-\\x{10FFFF}]+"
 _BETWEEN = "[^0-9a-z\\x{80}-\\x{10FFFF}]+"
 

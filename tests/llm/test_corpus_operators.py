@@ -103,19 +103,6 @@ def test_repeated_strings_are_removed_to_the_byte(docs, monkeypatch, group_rows)
         assert row["n_spans"] == sum(i - 1 not in gone for i in gone) and row["n_removed"] == len(gone)
 
 
-def test_token_files_give_back_every_id(spark, docs, tmp_path, monkeypatch):
-    path = tokenizer_file("byte_bpe_50k.json")
-    token_files.write_token_files(docs, str(tmp_path / "ids"), path)
-    tokenizer, start = Tokenizer.from_file(path), 0
-    found = {r["doc_id"]: tuple(r)[1:] for r in token_files.read_token_files(spark, str(tmp_path / "ids")).collect()}
-    for row in docs.orderBy("doc_id").collect():
-        ids = np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 0], "<u4")
-        assert found[row["doc_id"]] == (start, len(ids), zlib.crc32(ids.tobytes()))
-        start += len(ids)
-
-
-def test_grammar_compression_round_trip_and_random_access():
-    draw = np.random.default_rng(1)
 def test_corpus_keeps_no_repeated_passage_of_more_than_50_words(spark):
     draw = random.Random(6)
     fresh = (f"{a}{i}" for i in range(10_000) for a in "xyz")
@@ -131,6 +118,19 @@ def test_corpus_keeps_no_repeated_passage_of_more_than_50_words(spark):
     assert left == {i: "".join(a + (short if i in (2, 3) else []) + b) for i, (a, b) in enumerate(parts)}
 
 
+def test_token_files_give_back_every_id(spark, docs, tmp_path, monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    token_files.write_token_files(docs, str(tmp_path / "ids"), path)
+    tokenizer, start = Tokenizer.from_file(path), 0
+    found = {r["doc_id"]: tuple(r)[1:] for r in token_files.read_token_files(spark, str(tmp_path / "ids")).collect()}
+    for row in docs.orderBy("doc_id").collect():
+        ids = np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 0], "<u4")
+        assert found[row["doc_id"]] == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+
+
+def test_grammar_compression_round_trip_and_random_access():
+    draw = np.random.default_rng(1)
     ids = np.concatenate([draw.integers(0, 6, 4000), np.zeros(999, int), np.tile([5, 6, 7], 700)]).astype(np.uint32)
     symbols, rules = token_files.compress(ids, 1000)
     assert len(symbols) < len(ids) / 2 and (token_files.expand(symbols, rules, 1000) == ids).all()
@@ -189,6 +189,14 @@ def test_license_phrases_and_overlapping_rules(spark):
     assert rows[5]["labels"] == "cc-by-nc" and rows[6]["base_labels"] == "apache,mit"
 
 
+def test_license_phrases_are_found_across_lines_and_marks(spark):
+    texts = ["All rights\n * reserved", "released\nunder the GPL", "dedicated to the public\n# domain", "Subject  to: GPL"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = licenses.scan_licenses(docs).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == ["all-rights-reserved", "gpl", "public-domain", "gpl"]
+    assert all(r["score"] > 0 for r in rows)
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(8)
     sounds = {"xa": ["ka", "ri", "to", "ne"], "xb": ["sch", "ung", "ei", "ber"], "xc": ["ção", "os", "lh", "im"]}
