@@ -31,7 +31,6 @@ from martcheck.llm.encoding import text_encoder, tokenizer_file
 from martcheck.tables import new_work_dir, read_table
 
 SHARD_IDS = 1 << 20
-_ROUNDS = 6
 _LEAST_COUNT = 16
 _HASHED = 1 << 20
 
@@ -43,10 +42,10 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """``(symbols, rules)`` for ``ids`` below ``first_rule``; row i of ``rules`` is the pair that
     symbol ``first_rule + i`` stands for."""
     symbols, rules, n_rules = ids.astype(np.uint32), [], 0
-    for _ in range(_ROUNDS):
+    while True:
         left, right = symbols[:-1], symbols[1:]
         slots = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(12)
-        often = np.bincount(slots, minlength=_HASHED) >= max(_LEAST_COUNT, len(symbols) >> 12)
+        often = np.bincount(slots, minlength=_HASHED) >= _LEAST_COUNT
         places = np.flatnonzero(often[slots])
         pairs = left[places].astype(np.uint64) << np.uint64(32) | right[places]
         found, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)

@@ -140,6 +140,14 @@ def test_grammar_compression_round_trip_and_random_access():
         assert (token_files.read_ids(shard, start, count) == ids[start : start + count]).all()
 
 
+def test_grammar_compression_goes_on_until_no_pair_is_frequent():
+    draw = np.random.default_rng(5)
+    copies = np.tile(draw.integers(0, 50_000, 512), 40)
+    ids = np.concatenate([copies, draw.integers(0, 50_000, 1 << 20)]).astype(np.uint32)
+    symbols, rules = token_files.compress(ids, 1 << 20)
+    assert len(symbols) < (1 << 20) + 40 and (token_files.expand(symbols, rules, 1 << 20) == ids).all()
+
+
 def test_packing_takes_the_tightest_sequence_and_leaves_no_gap(docs):
     draw = np.random.default_rng(2)
     lengths, rooms = draw.integers(1, 65, 500), []
