@@ -1,11 +1,11 @@
-"""Removing passages that occur more than once in a corpus, by prefix doubling over sampled positions.
+"""Removing passages that occur more than once in a corpus, by joining sampled anchors.
 
 A byte goes if some string of ``length`` bytes that covers it also starts elsewhere. A suffix array would
 rank all positions by growing prefixes, dropping those whose prefix is unique and stopping at
-``length``. Corpora have too many positions to sort each of them, so ranks start from a sample: of the
+``length``. Corpora have too many positions to sort each of them, so only a sample is joined: of the
 strings of half the length inside every window of ``length`` bytes, the one with the least hash is the
 window's anchor. Equal windows have equal anchors at equal places, and neighbouring windows mostly share
-theirs, so a run of windows is one row. Ranks are hashes of the bytes, which need no sort to agree.
+theirs, so a run of windows is one row. Anchors are compared by hashes of their bytes.
 
 1. Half the length: anchors whose string occurs once are dropped.
 2. The whole stretch of a run: where all stretches around an anchor agree, or several do, all their
