@@ -158,6 +158,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``first_word``, ``last_word`` and ``base_labels`` tell of the phrases in ``BASE_PHRASES``: the number of their
     places, the least and greatest word they start at (from 0, NULL without any) and their labels.
     ``labels`` adds those of the rules, and ``score`` is higher the surer the form of the best detection.
+    ``detections`` tells where the rules hold, in the order of the text: the first and last word, the label and
+    the priority (0 is the surest) of each detection that no better one covers.
     NULL texts are empty. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
@@ -177,15 +179,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     own = F.coalesce(F.transform("kept", lambda x: x["label"]), F.array().cast("array<string>"))
     best = F.array_min(F.transform("kept", lambda x: x["priority"]))
     some = F.col("n_base") > 0
+    upto = lambda end: spaces(F.substring(F.col("words"), F.lit(1), end)).cast("bigint")
+    places = F.sort_array(F.transform("kept", lambda x: F.struct(
+        (upto(x["start"]) - 1).alias("first_word"), (upto(x["end"]) - 2).alias("last_word"), x["label"].alias("label"),
+        x["priority"].alias("priority"))))
     return counted.withColumn("kept", _unsuppressed(F.col("found"))).withColumn("n_base", n_base).select(
         "doc_id", "n_words", "n_base",
         F.when(some, spaces(F.element_at("parts", 1)) - 1).cast("bigint").alias("first_word"),
         F.when(some, F.col("n_words") - spaces(F.element_at("parts", -1))).cast("bigint").alias("last_word"),
         F.array_join(F.sort_array(base), ",").alias("base_labels"),
         F.array_join(F.sort_array(F.array_distinct(F.concat(base, own))), ",").alias("labels"),
-        F.coalesce(1 - best / (2.0 * len(FORMS)), F.when(some, F.lit(0.5)), F.lit(0.0)).alias("score"))
+        F.coalesce(1 - best / (2.0 * len(FORMS)), F.when(some, F.lit(0.5)), F.lit(0.0)).alias("score"),
+        F.coalesce(places, F.array().cast("array<struct<first_word:bigint,last_word:bigint,label:string,priority:int>>")).alias(
+            "detections"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses named in all ``documents``."""
-    return scan_licenses(read_table(spark, tables_dir, "documents"))
+    return scan_licenses(read_table(spark, tables_dir, "documents")).drop("detections")

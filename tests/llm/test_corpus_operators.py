@@ -203,6 +203,8 @@ def test_license_phrases_are_found_across_lines_and_marks(spark):
     rows = licenses.scan_licenses(docs).orderBy("doc_id").collect()
     assert [r["labels"] for r in rows] == ["all-rights-reserved", "gpl", "public-domain", "gpl"]
     assert all(r["score"] > 0 for r in rows)
+    assert [[tuple(x)[:3] for x in r["detections"]] for r in rows] == [
+        [(0, 2, "all-rights-reserved")], [(0, 3, "gpl")], [(0, 4, "public-domain")], [(0, 2, "gpl")]]
 
 
 def test_language_of_held_out_texts(spark):
