@@ -8,8 +8,7 @@ counts of two words from those of three.
 
 A phrase can only be frequent when all of its words are, so words are counted first, and a rare word ends a
 piece. The frequent words reach the tasks as a bitmap of ``_SLOTS`` bits whatever their number: a rare word that
-shares its bit with a frequent one is taken along and costs time, not correctness. Pieces that a task meets
-more than once are one path of the graph with a weight, so repeated lines and passages are walked once.
+shares its bit with a frequent one is taken along and costs time, not correctness.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +29,8 @@ from martcheck.tables import new_work_dir, read_table
 LEAST_COUNT = 30
 _SLOTS = 1 << 26
 _HELD = 400_000
-_PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\x0d", b"\n" * 9)
-
-
-def _pieces(text: str | None) -> list[list[bytes]]:
-    """The words of every piece of a text, with A-Z in lower case."""
-    data = (text or "").encode().lower().translate(_PIECE_ENDS)
-    return [piece.split() for piece in data.split(b"\n")]
+# Pieces end at punctuation and line ends, words also at spaces and tabs.
+_TO_PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\x0d\t", b"\n" * 9 + b" ")
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -48,8 +44,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             words = counts[lang]
-            for piece in _pieces(text):
-                words.update(piece)
+            words.update((text or "").encode().lower().translate(_TO_PIECES).split())
             if len(words) > _HELD:
                 yield rows()
     if any(counts.values()):
@@ -70,69 +65,63 @@ def _word_bitmap(words: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _count_edges(bitmap: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Edges ``(lang, node, next, n)``; a piece's last three and last two words are rows without ``next``."""
-
-    class Known(dict):
-        def __init__(self, lang: str) -> None:
-            self.lang = lang
-
-        def __missing__(self, word: bytes) -> bool:
-            if len(self) >= _HELD:
-                self.clear()
-            slot = _slot(self.lang, word)
-            found = self[word] = bool(int(bitmap[slot // 64]) >> slot % 64 & 1)
-            return found
-
-    def frequent_runs(piece: list[bytes], known: Known) -> Iterator[tuple[bytes, ...]]:
-        kept = [*map(known.__getitem__, piece)]
-        start = 0
-        while start < len(piece):
-            try:
-                end = kept.index(False, start)
-            except ValueError:
-                end = len(piece)
-            if end - start > 1:
-                yield tuple(piece[start:end])
-            start = end + 1
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, Known] = {}
-        paths: dict[str, Counter] = defaultdict(Counter)
+class _WordIds(dict):
+    """Numbers the frequent words of a language from 1; rare words and piece ends are 0, no word is -1."""
+
+    def __init__(self, lang: str, bitmap: np.ndarray) -> None:
+        self.lang, self.bitmap, self.names = lang, bitmap, [None]
+        self.update({b"\n": 0, b"": -1})
+
+    def __missing__(self, word: bytes) -> int:
+        slot = _slot(self.lang, word)
+        found = 0
+        if int(self.bitmap[slot // 64]) >> slot % 64 & 1:
+            found = len(self.names)
+            self.names.append(word)
+        self[word] = found
+        return found
+
+
+def _edges_of(ids: list[np.ndarray], words: _WordIds) -> pa.RecordBatch:
+    """Every place where two frequent words follow each other, with the next two words as far as the piece goes."""
+    path = np.concatenate([*ids, np.zeros(4, np.int32)])
+    a, b, c, d = (path[i : len(path) - 3 + i] for i in range(4))
+    at = np.flatnonzero((a > 0) & (b > 0))
+    places = pa.table({"a": a[at], "b": b[at], "c": c[at], "d": np.where(c[at] > 0, d[at], 0)})
+    edges = places.group_by(["a", "b", "c", "d"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+    names = pa.array(words.names, pa.binary()).cast(pa.string())
+    first, second, third, last = (names.take(edges[x]) for x in "abcd")
+    node = pc.binary_join_element_wise(first, second, third, " ", null_handling="skip")
+    return pa.table({"lang": pa.repeat(words.lang, len(edges)), "node": node, "next": last, "n": edges["count_all"]})
+
+
+def _count_edges(bitmap: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Edges ``(lang, node, next, n)``; where a piece ends, ``next`` is NULL and ``node`` may have two words only."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, _WordIds] = {}
+        paths: dict[str, list[np.ndarray]] = defaultdict(list)
         held = 0
 
-        def rows() -> pd.DataFrame:
+        def edges() -> Iterator[pa.RecordBatch]:
             nonlocal held
-            langs, nodes, nexts, counts = [], [], [], []
-            for lang, runs in paths.items():
-                edges: Counter = Counter()
-                for path, n in runs.items():
-                    if n == 1:
-                        edges.update(zip(path, path[1:], path[2:], path[3:]))
-                    else:
-                        for edge in zip(path, path[1:], path[2:], path[3:]):
-                            edges[edge] += n
-                    for end in {path[-3:], path[-2:]}:
-                        edges[end] += n
-                langs += [lang] * len(edges)
-                nodes += [b" ".join(edge[:3]).decode() for edge in edges]
-                nexts += [edge[3].decode() if len(edge) == 4 else None for edge in edges]
-                counts += edges.values()
+            for lang, ids in paths.items():
+                yield from _edges_of(ids, known[lang]).to_batches()
+            if sum(map(len, known.values())) > _HELD:
+                known.clear()
             paths.clear()
             held = 0
-            return pd.DataFrame({"lang": langs, "node": nodes, "next": nexts, "n": np.array(counts, np.int64)})
 
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                words = known.setdefault(lang, Known(lang))
-                for piece in _pieces(text):
-                    for path in frequent_runs(piece, words):
-                        paths[lang][path] += 1
-                        held += len(path)
-                        if held > _HELD:
-                            yield rows()
-        if held:
-            yield rows()
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+                words = known.get(lang) or known.setdefault(lang, _WordIds(lang, bitmap))
+                parts = (text or b"").lower().translate(_TO_PIECES).replace(b"\n", b" \n ").split(b" ")
+                ids = np.fromiter(map(words.__getitem__, parts), np.int32, len(parts))
+                paths[lang] += [ids[ids >= 0], np.zeros(1, np.int32)]
+                held += len(parts)
+                if held > _HELD:
+                    yield from edges()
+        yield from edges()
 
     return run
 
@@ -140,19 +129,20 @@ def _count_edges(bitmap: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Itera
 def _phrase_counts(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, size, n`` of all phrases of 1 to 4 words that occur ``least`` times or more."""
     bitmap = _word_bitmap(words.where(F.col("n") >= least))
-    edges = texts.mapInPandas(_count_edges(bitmap), "lang string, node string, next string, n long")
-    # Dealt by node once, so that edges and nodes are both summed where they are.
-    edges = edges.repartition("lang", "node")
-    four = edges.where("next is not null").groupBy("lang", "node", "next").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= least).select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(4).alias("size"), "n")
+    edges = texts.mapInArrow(_count_edges(bitmap), "lang string, node string, next string, n long")
+    # Dealt by node once: edges and nodes are both summed where they then are.
+    edges = edges.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
+    # Written as one condition on the sum, so that both uses of the edges read the same shuffled rows.
+    four = edges.where(F.when(F.col("next").isNotNull(), F.col("n")) >= least).select(
+        "lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(4).alias("size"), "n")
     nodes = edges.groupBy("lang", "node").agg(F.sum("n").alias("n"))
-    is_three = F.length(F.translate("node", " ", "")) == F.length("node") - 2
-    three = nodes.where(is_three & (F.col("n") >= least)).select(
-        "lang", F.col("node").alias("phrase"), F.lit(3).alias("size"), "n")
-    two = nodes.groupBy("lang", F.substring_index("node", " ", 2).alias("phrase")).agg(F.sum("n").alias("n")).where(
-        F.col("n") >= least).select("lang", "phrase", F.lit(2).alias("size"), "n")
+    head = F.substring_index("node", " ", 2)
+    three = F.when((F.col("node") != head) & (F.col("n") >= least), F.struct(F.col("node").alias("phrase"), F.lit(3).alias("size"), "n"))
+    flow = F.array_compact(F.array(F.struct(head.alias("phrase"), F.lit(2).alias("size"), "n"), three))
+    shorter = nodes.select("lang", F.inline(flow)).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= least)
     one = words.where(F.col("n") >= least).select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")
-    return four.unionByName(three).unionByName(two).unionByName(one)
+    return four.unionByName(shorter).unionByName(one)
 
 
 def _part(first: int, count: int) -> Column:
