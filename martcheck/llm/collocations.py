@@ -29,6 +29,8 @@ from martcheck.tables import new_work_dir, read_table
 LEAST_COUNT = 30
 _SLOTS = 1 << 26
 _HELD = 400_000
+_PATH_WORDS = 2_000_000
+_SHARE = 200
 # Pieces end at punctuation and line ends, words also at spaces and tabs.
 _TO_PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\x0d\t", b"\n" * 9 + b" ")
 
@@ -65,11 +67,21 @@ def _word_bitmap(words: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _very_frequent(words: DataFrame) -> dict[str, set[bytes]]:
+    """Per language the words that are one in ``_SHARE`` or more, so at most ``_SHARE`` of them."""
+    totals = words.groupBy("lang").agg((F.sum("n") / _SHARE).alias("bound"))
+    found: dict[str, set[bytes]] = defaultdict(set)
+    for row in words.join(totals, "lang").where("n >= bound").select("lang", "word").toLocalIterator():
+        found[row["lang"]].add(row["word"].encode())
+    return dict(found)
+
+
 class _WordIds(dict):
     """Numbers the frequent words of a language from 1; rare words and piece ends are 0, no word is -1."""
 
-    def __init__(self, lang: str, bitmap: np.ndarray) -> None:
-        self.lang, self.bitmap, self.names = lang, bitmap, [None]
+    def __init__(self, lang: str, bitmap: np.ndarray, very_frequent: set[bytes]) -> None:
+        self.lang, self.bitmap, self.very_frequent = lang, bitmap, very_frequent
+        self.names, self.slots = [None], [0]
         self.update({b"\n": 0, b"": -1})
 
     def __missing__(self, word: bytes) -> int:
@@ -78,25 +90,35 @@ class _WordIds(dict):
         if int(self.bitmap[slot // 64]) >> slot % 64 & 1:
             found = len(self.names)
             self.names.append(word)
+            self.slots.append(slot)
         self[word] = found
         return found
 
 
-def _edges_of(ids: list[np.ndarray], words: _WordIds) -> pa.RecordBatch:
+def _edges_of(ids: list[np.ndarray], words: _WordIds) -> pa.Table:
     """Every place where two frequent words follow each other, with the next two words as far as the piece goes."""
     path = np.concatenate([*ids, np.zeros(4, np.int32)])
     a, b, c, d = (path[i : len(path) - 3 + i] for i in range(4))
     at = np.flatnonzero((a > 0) & (b > 0))
     places = pa.table({"a": a[at], "b": b[at], "c": c[at], "d": np.where(c[at] > 0, d[at], 0)})
-    edges = places.group_by(["a", "b", "c", "d"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+    edges = places.group_by(["a", "b", "c", "d"], use_threads=False).aggregate([([], "count_all")])
+    edges = edges.sort_by([("a", "ascending"), ("b", "ascending")]).combine_chunks()
     names = pa.array(words.names, pa.binary()).cast(pa.string())
     first, second, third, last = (names.take(edges[x]) for x in "abcd")
-    node = pc.binary_join_element_wise(first, second, third, " ", null_handling="skip")
-    return pa.table({"lang": pa.repeat(words.lang, len(edges)), "node": node, "next": last, "n": edges["count_all"]})
+    is_hot = np.array([name in words.very_frequent for name in words.names])
+    shares = np.array(words.slots)[edges["c"].to_numpy()] % 64
+    share = pa.array(shares, mask=~(is_hot[edges["a"].to_numpy()] & is_hot[edges["b"].to_numpy()])).cast(pa.string())
+    join = lambda *parts: pc.binary_join_element_wise(*parts, " ", null_handling="skip")
+    return pa.table({"lang": pa.repeat(words.lang, len(edges)), "start": join(first, second, share),
+                     "next": join(third.fill_null(""), last), "n": edges["count_all"]})
 
 
-def _count_edges(bitmap: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Edges ``(lang, node, next, n)``; where a piece ends, ``next`` is NULL and ``node`` may have two words only."""
+def _count_edges(bitmap: np.ndarray, very_frequent: dict[str, set[bytes]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Edges ``(lang, start, next, n)``: two words and the next two, of which fewer are left where a piece ends.
+
+    If both words of ``start`` are very frequent, it ends in a number that the third word gives, so that the edges of
+    two such words are dealt over many tasks.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, _WordIds] = {}
@@ -106,7 +128,7 @@ def _count_edges(bitmap: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
         def edges() -> Iterator[pa.RecordBatch]:
             nonlocal held
             for lang, ids in paths.items():
-                yield from _edges_of(ids, known[lang]).to_batches()
+                yield from _edges_of(ids, known[lang]).to_batches(max_chunksize=100_000)
             if sum(map(len, known.values())) > _HELD:
                 known.clear()
             paths.clear()
@@ -114,12 +136,13 @@ def _count_edges(bitmap: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-                words = known.get(lang) or known.setdefault(lang, _WordIds(lang, bitmap))
+                if lang not in known:
+                    known[lang] = _WordIds(lang, bitmap, very_frequent.get(lang, set()))
                 parts = (text or b"").lower().translate(_TO_PIECES).replace(b"\n", b" \n ").split(b" ")
-                ids = np.fromiter(map(words.__getitem__, parts), np.int32, len(parts))
+                ids = np.fromiter(map(known[lang].__getitem__, parts), np.int32, len(parts))
                 paths[lang] += [ids[ids >= 0], np.zeros(1, np.int32)]
                 held += len(parts)
-                if held > _HELD:
+                if held > _PATH_WORDS:
                     yield from edges()
         yield from edges()
 
@@ -128,19 +151,23 @@ def _count_edges(bitmap: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 def _phrase_counts(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, size, n`` of all phrases of 1 to 4 words that occur ``least`` times or more."""
-    bitmap = _word_bitmap(words.where(F.col("n") >= least))
-    edges = texts.mapInArrow(_count_edges(bitmap), "lang string, node string, next string, n long")
-    # Dealt by node once: edges and nodes are both summed where they then are.
-    edges = edges.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
+    count = _count_edges(_word_bitmap(words.where(F.col("n") >= least)), _very_frequent(words))
+    edges = texts.mapInArrow(count, "lang string, start string, next string, n long")
+    # Dealt by their first two words once: edges, nodes and pairs are all summed where they then are.
+    edges = edges.repartition("lang", "start").groupBy("lang", "start", "next").agg(F.sum("n").alias("n"))
+    pair = F.substring_index("start", " ", 2)
+    third = F.substring_index("next", " ", 1)
     # Written as one condition on the sum, so that both uses of the edges read the same shuffled rows.
-    four = edges.where(F.when(F.col("next").isNotNull(), F.col("n")) >= least).select(
-        "lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(4).alias("size"), "n")
-    nodes = edges.groupBy("lang", "node").agg(F.sum("n").alias("n"))
-    head = F.substring_index("node", " ", 2)
-    three = F.when((F.col("node") != head) & (F.col("n") >= least), F.struct(F.col("node").alias("phrase"), F.lit(3).alias("size"), "n"))
-    flow = F.array_compact(F.array(F.struct(head.alias("phrase"), F.lit(2).alias("size"), "n"), three))
-    shorter = nodes.select("lang", F.inline(flow)).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= least)
+    four = edges.where(F.when(F.col("next") != third, F.col("n")) >= least).select(
+        "lang", F.concat_ws(" ", pair, "next").alias("phrase"), F.lit(4).alias("size"), "n")
+    nodes = edges.groupBy("lang", "start", third.alias("third")).agg(F.sum("n").alias("n"))
+    three = F.when((F.col("third") != "") & (F.col("n") >= least), F.struct("third", "n"))
+    flow = F.array_compact(F.array(F.struct(F.lit("").alias("third"), "n"), three))
+    shorter = nodes.select("lang", "start", F.inline(flow)).groupBy("lang", "start", "third").agg(F.sum("n").alias("n"))
+    # Only pairs of very frequent words are still in several parts.
+    shorter = shorter.where((F.col("n") >= least) | (F.col("start") != pair)).groupBy(
+        "lang", F.rtrim(F.concat_ws(" ", pair, "third")).alias("phrase"),
+        F.when(F.col("third") == "", 2).otherwise(3).alias("size")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     one = words.where(F.col("n") >= least).select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")
     return four.unionByName(shorter).unionByName(one)
 
