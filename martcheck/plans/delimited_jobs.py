@@ -23,6 +23,7 @@ from martcheck.sources.delimited import (
     read_export,
     scan_typed,
 )
+from martcheck.sources.published import publish_table
 from martcheck.sources.sinks import read_delimited, write_delimited
 from martcheck.tables import new_work_dir, read_table
 
@@ -101,9 +102,8 @@ def mart_csv_roundtrip_reconcile(spark: SparkSession, tables_dir: str) -> DataFr
 
 def mart_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart built from the exports, stored as a table, against its published contract."""
-    lines = _lines(spark, tables_dir)
-    frames = register_exports(spark, lines)
-    account_flows(frames["Accounts"], frames["Operations"]).createOrReplaceTempView("dm_sum_operations_text")
+    built = build_mart_from_exports(spark, _lines(spark, tables_dir), new_work_dir(spark, "mart-text"))
+    publish_table(built, "dm_sum_operations_text")
     actual = describe(spark, "dm_sum_operations_text")
     return check_schema(contract_frame(spark, MART_TEXT_CONTRACT), actual).select(*VERDICT_COLUMNS)
 
@@ -167,18 +167,13 @@ MALFORMED_RECORDS_SQL = (
 )
 
 MART_FROM_FILES_SQL = f"""
-WITH acc AS ({_duck_scan('Bank.Accounts/', ACCOUNTS_SCHEMA, keys=False)}),
-     ops AS ({_duck_scan('Bank.Operations/', OPERATIONS_SCHEMA, keys=False)})
-SELECT CAST(id AS INTEGER) AS id, CAST(account_num AS INTEGER) AS account_num,
-       CAST(COALESCE(SUM(income), 0) AS BIGINT) AS income,
-       CAST(COALESCE(SUM(outcome), 0) AS BIGINT) AS outcome, client_type
-FROM (
-    SELECT a.id, a.account_num, a.client_type, o.operation_sum AS income, NULL AS outcome
-    FROM acc a LEFT JOIN ops o ON a.account_num = o.account_num_recipient
-    UNION ALL
-    SELECT a.id, a.account_num, a.client_type, NULL AS income, o.operation_sum AS outcome
-    FROM acc a LEFT JOIN ops o ON a.account_num = o.account_num
-) t
+WITH held AS ({_duck_scan('Bank.Accounts/', ACCOUNTS_SCHEMA, keys=False)}),
+     moved AS ({_duck_scan('Bank.Operations/', OPERATIONS_SCHEMA, keys=False)}),
+     received AS (SELECT account_num_recipient AS num, SUM(operation_sum) AS total FROM moved GROUP BY ALL),
+     sent AS (SELECT account_num AS num, SUM(operation_sum) AS total FROM moved GROUP BY ALL)
+SELECT id, account_num, CAST(SUM(COALESCE(received.total, 0)) AS BIGINT) AS income,
+       CAST(SUM(COALESCE(sent.total, 0)) AS BIGINT) AS outcome, client_type
+FROM held LEFT JOIN received ON received.num = account_num LEFT JOIN sent ON sent.num = account_num
 GROUP BY id, account_num, client_type
 """
 

@@ -24,8 +24,8 @@ MART_COLUMNS = ["id", "account_num", "income", "outcome", "client_type"]
 MART_SCHEMA = "id bigint, account_num bigint, income bigint, outcome bigint, client_type string"
 
 
-def transfer_legs(operations: DataFrame) -> DataFrame:
-    """Each transfer as two legs: ``(account_num, income, outcome)``.
+def transfer_legs(operations: DataFrame, *keep: str) -> DataFrame:
+    """Each transfer as two legs: ``(account_num, income, outcome)``, after the columns to ``keep``.
 
     The recipient leg carries the amount as income and 0 as outcome, the sender leg 0 as
     income and the amount as outcome. Legs with a NULL account are dropped.
@@ -38,7 +38,7 @@ def transfer_legs(operations: DataFrame) -> DataFrame:
         F.struct(F.col("account_num").alias("account_num"), zero.alias("income"),
                  amount.alias("outcome")),
     )
-    return operations.select(F.inline(legs)).where(F.col("account_num").isNotNull())
+    return operations.select(*keep, F.inline(legs)).where(F.col("account_num").isNotNull())
 
 
 def leg_totals(operations: DataFrame) -> DataFrame:
@@ -109,18 +109,15 @@ LEFT JOIN received ON received.num = held.account_num
 LEFT JOIN sent ON sent.num = held.account_num
 """
 
-# DuckDB: the mart as one outer join per side over the raw tables.
+# DuckDB: the mart, with what an account received and sent looked up per account.
 ACCOUNT_FLOWS_SQL = """
-SELECT CAST(id AS BIGINT) AS id, CAST(account_num AS BIGINT) AS account_num,
-       CAST(COALESCE(SUM(income), 0) AS BIGINT) AS income,
-       CAST(COALESCE(SUM(outcome), 0) AS BIGINT) AS outcome, client_type
-FROM (
-    SELECT a.id, a.account_num, a.client_type, o.operation_sum AS income, NULL AS outcome
-    FROM bank_accounts a LEFT JOIN bank_operations o ON a.account_num = o.account_num_recipient
-    UNION ALL
-    SELECT a.id, a.account_num, a.client_type, NULL AS income, o.operation_sum AS outcome
-    FROM bank_accounts a LEFT JOIN bank_operations o ON a.account_num = o.account_num
-) t
+SELECT id, account_num,
+       CAST(COALESCE(COUNT(*) * (SELECT SUM(operation_sum) FROM bank_operations o WHERE o.account_num_recipient = a.account_num), 0)
+            AS BIGINT) AS income,
+       CAST(COALESCE(COUNT(*) * (SELECT SUM(operation_sum) FROM bank_operations o WHERE o.account_num = a.account_num), 0)
+            AS BIGINT) AS outcome,
+       client_type
+FROM bank_accounts a
 GROUP BY id, account_num, client_type
 """
 
