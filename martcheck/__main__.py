@@ -3,7 +3,7 @@
 Run it with ``spark-submit`` (or ``python -m martcheck`` where pyspark is installed); the session
 takes its cluster settings from the submit command, including ``spark.checkpoint.dir``.
 
-    python -m martcheck mart  --tables /data/bank --out /data/marts/dm_sum_operations [--delimited]
+    python -m martcheck mart  --tables /data/bank [--out /data/marts/dm_sum_operations [--delimited]]
     python -m martcheck suite --tables /data/bank --checks /repo/mart-checks 
         [--mart /data/marts/dm_sum_operations | --rebuild] [--results /data/check_results]
 
@@ -23,15 +23,19 @@ from martcheck.plans.checks import CheckFailed
 from martcheck.plans.mart import account_flows, publish_mart
 from martcheck.plans.suite import prepare_catalog, raise_if_failed, run_suite, summarize
 from martcheck.sources.check_files import read_check_folder
+from martcheck.sources.published import publish_table
 from martcheck.sources.sinks import write_delimited
 from martcheck.tables import MART_TABLE, read_table, register_tables
 
 
-def build_mart(spark: SparkSession, tables: str, out: str, delimited: bool = False) -> None:
-    """Build the mart from ``<tables>/bank_accounts`` and ``bank_operations`` and store it at
-    ``out`` (Parquet, or ``;``-separated text with ``delimited``), replacing earlier output."""
+def build_mart(spark: SparkSession, tables: str, out: str | None = None, delimited: bool = False) -> None:
+    """Build the mart from ``<tables>/bank_accounts`` and ``bank_operations`` and publish it as the catalog's table
+    ``dm_sum_operations``, or store it at ``out`` (Parquet, or ``;``-separated text with ``delimited``),
+    replacing earlier output."""
     mart = account_flows(read_table(spark, tables, "bank_accounts"), read_table(spark, tables, "bank_operations"))
-    if delimited:
+    if not out:
+        publish_table(mart, MART_TABLE)
+    elif delimited:
         write_delimited(mart, out, mode="overwrite")
     else:
         publish_mart(spark, mart, out)
@@ -72,7 +76,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     commands = parser.add_subparsers(dest="command", required=True)
     mart = commands.add_parser("mart", help="build and store the account flow mart")
     mart.add_argument("--tables", required=True, help="folder holding <name>.parquet tables")
-    mart.add_argument("--out", required=True, help="where to store the mart")
+    mart.add_argument("--out", help="folder to store the mart in (default: the catalog's table)")
     mart.add_argument("--delimited", action="store_true", help="store ;-separated text instead of Parquet")
     suite = commands.add_parser("suite", help="run every check suite below a folder")
     suite.add_argument("--tables", required=True, help="folder holding <name>.parquet tables")
@@ -82,6 +86,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     suite.add_argument("--results", help="table to append the verdicts to")
     args = parser.parse_args(argv)
 
+    if args.command == "mart" and args.delimited and not args.out:
+        parser.error("--delimited needs --out")
     session = spark or SparkSession.builder.appName(f"martcheck-{args.command}").getOrCreate()
     if args.command == "mart":
         build_mart(session, args.tables, args.out, args.delimited)

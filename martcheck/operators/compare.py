@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from martcheck.operators.verdict import ERROR, FAIL, PASS, VERDICT_SCHEMA, error_verdict, verdict_columns
 
+#: Where a query first differs from its expected rows; see :func:`check_constants`.
+DIFFERENCE_COLUMNS = ["pos", "actual_row", "expected_row"]
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -268,7 +271,8 @@ def check_constants(actual: DataFrame, expected: DataFrame, ordered: bool = True
     expected row at the same position, NULL equal to NULL. Positions come from ``limit(n)`` on
     the query as written, so a sorted query keeps its order (a sort under a limit is planned as a
     distributed top-n); at most ``n`` rows are compared. ``source_only`` and ``target_only`` are
-    NULL. ``ordered=False`` matches rows copy for copy in any order and reports surplus copies.
+    NULL. When both have as many rows, ``pos``, ``actual_row`` and ``expected_row`` give the first
+    position that differs and both rows there as text, fields joined by commas. ``ordered=False`` matches rows copy for copy in any order and reports surplus copies.
     ``n_expected``, when the caller already knows it, is the number of expected rows; otherwise
     they are counted here.
     """
@@ -286,30 +290,34 @@ def check_constants(actual: DataFrame, expected: DataFrame, ordered: bool = True
         n_expected = expected.count()
     act = _positional(actual).limit(n_expected).withColumn(
         "a_pos", F.monotonically_increasing_id() + 1)
-    exp = typed.withColumnRenamed("pos", "e_pos")
+    lines = expected.select(F.col("pos").alias("e_pos"), F.array_join("fields", ",").alias("e_line"))
+    exp = typed.withColumnRenamed("pos", "e_pos").join(lines, "e_pos")
     joined = act.alias("a").join(exp.alias("e"), F.col("a_pos") == F.col("e_pos"), "full_outer")
     matched = F.col("a_pos").isNotNull() & F.col("e_pos").isNotNull() & ~F.col("e.bad")
     for i, f in enumerate(schema.fields):
         c = f"col_{i + 1}"
         matched = matched & _comparable(F.col(f"a.{c}"), f.dataType).eqNullSafe(F.col(f"e.{c}"))
     position = F.coalesce(F.col("e_pos"), F.col("a_pos"))
-    mismatch_rows = joined.agg(F.count_if(~matched).alias("m"),
-                               F.min(F.when(~matched, position)).alias("first"))
+    values = [F.coalesce(_comparable(F.col(f"a.col_{i + 1}"), f.dataType).cast("string"), F.lit("null"))
+              for i, f in enumerate(schema.fields)]
+    both = F.struct(position.alias("pos"), F.concat_ws(",", *values).alias("actual_row"), F.col("e_line").alias("expected_row"))
+    mismatch_rows = joined.agg(F.count_if(~matched).alias("m"), F.min(F.when(~matched, both)).alias("first"))
     counts = evaluated_count(actual)
-    combined = counts.select(F.lit("n").alias("tag"), F.col("n").alias("v"),
-                             F.lit(None).cast("bigint").alias("w")).unionByName(
-        mismatch_rows.select(F.lit("m").alias("tag"), F.col("m").alias("v"), F.col("first").alias("w")))
+    combined = counts.select(F.lit("n").alias("tag"), F.col("n").alias("v")).unionByName(
+        mismatch_rows.select(F.lit("m").alias("tag"), F.col("m").alias("v"), F.col("first").alias("w")), allowMissingColumns=True)
     agg = combined.agg(F.max(F.when(F.col("tag") == "n", F.col("v"))).alias("sv"),
                        F.max(F.when(F.col("tag") == "m", F.col("v"))).alias("m"),
                        F.max(F.when(F.col("tag") == "m", F.col("w"))).alias("first"))
     tv = F.lit(n_expected)
     same = (F.col("sv") == tv) & (F.col("m") == 0)
     reason = F.when(F.col("sv") != tv, F.format_string("%d rows returned, %d expected", F.col("sv"), tv)) \
-        .when(~same, F.format_string("row %d differs from the expected row", F.col("first")))
+        .when(~same, F.format_string("row %d is %s, expected is %s", F.col("first.pos"), F.col("first.actual_row"),
+                                     F.col("first.expected_row")))
+    differing = [F.when(F.col("sv") == tv, F.col(f"first.{c}")).alias(c) for c in DIFFERENCE_COLUMNS]
     return agg.select(*verdict_columns(
         F.when(same, F.lit(PASS)).otherwise(F.lit(FAIL)),
         F.when(same, F.lit(None)).otherwise(F.lit("ROW_MISMATCH")),
-        F.col("sv"), tv, F.lit(None), F.lit(None), reason))
+        F.col("sv"), tv, F.lit(None), F.lit(None), reason), *differing)
 
 
 __all__ = ["check_counts", "check_rows", "diff_rows", "check_schema", "check_constants",

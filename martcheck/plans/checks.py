@@ -189,16 +189,14 @@ def check_scalar_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
         "forbidden_code": F.col("client_type") == F.lit(FORBIDDEN_CLIENT_TYPE),
         "null_type": F.col("client_type").isNull(),
     }
-    expected = _expected(spark, [["0"]])
-    rows = []
-    for name, cond in cases.items():
-        actual = mart.agg(F.count_if(cond).alias("n"))
-        verdict = check_constants(actual, expected).select(*VERDICT_COLUMNS).collect()[0]
-        value = actual.collect()[0][0]
-        rows.append((name, *verdict, value))
-    return spark.createDataFrame(
-        rows, "case_name string, status string, code string, source_value bigint, target_value bigint, "
-              "source_only bigint, target_only bigint, actual_value bigint")
+    found = mart.agg(*[F.count_if(cond).alias(name) for name, cond in cases.items()]).first()  # one pass, one row
+    expected, out = _expected(spark, [["0"]]), None
+    for name in cases:
+        actual = spark.createDataFrame([(found[name],)], "n bigint")
+        verdict = check_constants(actual, expected, n_expected=1).select(
+            F.lit(name).alias("case_name"), *VERDICT_COLUMNS, F.lit(found[name]).cast("bigint").alias("actual_value"))
+        out = verdict if out is None else out.unionByName(verdict)
+    return out
 
 
 SCALAR_CONSTANTS_SQL = ACCOUNT_FLOWS_CTE + """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martcheck.operators import VERDICT_COLUMNS, check_rows, check_schema
 from martcheck.plans.checks import contract_frame
-from martcheck.plans.mart import account_flows
+from martcheck.plans.mart import MART_TEXT_SCHEMA, account_flows
 from martcheck.sources.catalog import describe
 from martcheck.sources.delimited import (
     ACCOUNTS_SCHEMA,
@@ -34,7 +34,6 @@ EXPORT_VIEWS = {
     "Bank.Companies/": "Companies",
     "Bank.Operations/": "Operations",
 }
-MART_TEXT_SCHEMA = "id int, account_num int, income bigint, outcome bigint, client_type string"
 # The published contract of the mart built from the exports (keys stay 32-bit there).
 MART_TEXT_CONTRACT = [
     ("id", "int"), ("account_num", "int"), ("income", "bigint"), ("outcome", "bigint"), ("client_type", "string"),

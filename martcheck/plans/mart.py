@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from martcheck.tables import MART_TABLE, read_table
 
 MART_COLUMNS = ["id", "account_num", "income", "outcome", "client_type"]
+# Keys are 32-bit in the text exports.
+MART_TEXT_SCHEMA = "id int, account_num int, income bigint, outcome bigint, client_type string"
 MART_SCHEMA = "id bigint, account_num bigint, income bigint, outcome bigint, client_type string"
 
 

@@ -8,12 +8,14 @@ rows whatever the cluster layout or partitioning; different seeds give different
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcheck.functions import random_choice, random_date, random_int, seeded_hash
+from martcheck.plans.mart import MART_TEXT_SCHEMA, account_flows
+from martcheck.sources.delimited import ACCOUNTS_SCHEMA, OPERATIONS_SCHEMA
 from martcheck.sources.sinks import read_delimited, write_delimited
-from martcheck.tables import new_work_dir, read_table
+from martcheck.tables import new_work_dir, read_table, resolved_path
 
 DEFAULT_SEED = 42
 
@@ -168,6 +170,49 @@ def bank_samples_generate(spark: SparkSession, tables_dir: str, seed: int = DEFA
     return generate_samples(spark, tables_dir, new_work_dir(spark, "samples"), seed)
 
 
+def generate_bank(spark: SparkSession, size: int, out_dir: str, seed: int = DEFAULT_SEED) -> None:
+    """Write a bank of ``size`` people as the text folders ``people``, ``companies``, ``accounts`` and ``transfers``.
+
+    There are as many companies, twice as many accounts and ten times as many transfers, numbered from 1. A folder
+    that exists is refused before anything is written.
+    """
+    def keys(name: str, times: int) -> DataFrame:
+        return spark.range(1, times * size + 1).select(F.col("id").alias(name))
+
+    def drawn_account(field: str) -> Column:
+        return F.lit(1) + seeded_hash(seed, field, "operation_id") % F.lit(2 * size)
+
+    transfers = keys("operation_id", 10).select(
+        "operation_id", drawn_account("account_num").alias("account_num"),
+        drawn_account("account_num_recipient").alias("account_num_recipient"),
+        random_int(seed, "operation_sum", "operation_id", 1000, 100000).alias("operation_sum"),
+        random_date(seed, "operation_date", "operation_id", 2015, 2022).alias("operation_date"))
+    folders = {"people": users(keys("user_id", 1), seed), "companies": companies(keys("company_id", 1), seed),
+               "accounts": accounts(keys("account_num", 2), seed), "transfers": transfers}
+    there = [name for name in folders if resolved_path(spark, f"{out_dir}/{name}")[1]]
+    if there:
+        raise FileExistsError(f"{out_dir} already holds {', '.join(there)}")
+    for name, rows in folders.items():
+        write_delimited(rows, f"{out_dir}/{name}")
+
+
+def mart_from_folders(spark: SparkSession, bank_dir: str, out_path: str) -> DataFrame:
+    """Build the account flow mart from a bank's text folders, write it as text at ``out_path`` and read it back.
+
+    Earlier output there is replaced."""
+    held = read_delimited(spark, f"{bank_dir}/accounts", ACCOUNTS_SCHEMA)
+    moved = read_delimited(spark, f"{bank_dir}/transfers", OPERATIONS_SCHEMA)
+    write_delimited(account_flows(held, moved), out_path, mode="overwrite")
+    return read_delimited(spark, out_path, MART_TEXT_SCHEMA)
+
+
+def generated_bank_mart(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The mart of a generated bank with as many people as ``bank_users`` has rows."""
+    size = read_table(spark, tables_dir, "bank_users").count()
+    generate_bank(spark, size, bank := new_work_dir(spark, "bank"), seed)
+    return mart_from_folders(spark, bank, f"{bank}/mart")
+
+
 SAMPLE_KEY_RANGES_SQL = """
 SELECT 'users' AS table_name, COUNT(DISTINCT user_id) AS row_count, MIN(user_id) AS key_min, MAX(user_id) AS key_max
 FROM bank_users
@@ -190,6 +235,21 @@ def _duck_hash(field: str, key: str) -> str:
     return f"CAST(('0x' || substr(md5('42:{field}:' || CAST({key} AS VARCHAR)), 1, 15)) AS BIGINT)"
 
 
+# DuckDB: the mart of the generated bank.
+GENERATED_MART_SQL = f"""
+WITH size AS (SELECT COUNT(*) AS n FROM bank_users),
+moved AS (
+    SELECT 1 + {_duck_hash('account_num', 'k')} % (2 * n) AS sender, 1 + {_duck_hash('account_num_recipient', 'k')} % (2 * n) AS recipient,
+           1000 + {_duck_hash('operation_sum', 'k')} % 99000 AS amount
+    FROM size, range(1, 10 * (SELECT n FROM size) + 1) t(k)
+)
+SELECT CAST((k + 1) // 2 AS INTEGER) AS id, CAST(k AS INTEGER) AS account_num,
+       CAST(COALESCE((SELECT SUM(amount) FROM moved WHERE recipient = k), 0) AS BIGINT) AS income,
+       CAST(COALESCE((SELECT SUM(amount) FROM moved WHERE sender = k), 0) AS BIGINT) AS outcome,
+       CASE WHEN k % 2 = 1 THEN '{PERSONAL}' ELSE '{LEGAL}' END AS client_type
+FROM range(1, 2 * (SELECT n FROM size) + 1) t(k)
+"""
+
 SEEDED_AMOUNTS_SQL = f"""
 SELECT operation_id AS row_id, CAST(1000 + {_duck_hash('operation_sum', 'operation_id')} % 99000 AS BIGINT) AS value
 FROM (SELECT DISTINCT operation_id FROM bank_operations WHERE operation_id IS NOT NULL)

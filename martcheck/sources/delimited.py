@@ -122,17 +122,16 @@ def malformed_records(lines: DataFrame, exports: dict[str, T.StructType] = EXPOR
     One row per record with a field count other than its schema's (``field_count``), or else a
     non-empty numeric field that reads as NULL (``bad_number``). Empty fields alone are fine.
     """
-    parts = []
+    fields = F.size("fields")
+    problem = None
     for folder, schema in exports.items():
-        recs = records(lines, folder)
         bad_number = F.lit(False)
         for i, f in enumerate(schema.fields):
             _, failed = _typed_field(F.get(F.col("fields"), i), f.dataType)
             bad_number = bad_number | F.coalesce(failed, F.lit(False))
-        n = F.size("fields")
-        problem = F.when(n != len(schema.fields), F.lit("field_count")).when(bad_number, F.lit("bad_number"))
-        parts.append(recs.select("file_name", "line_no", n.cast("int").alias("fields"), problem.alias("problem")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("problem").isNotNull())
+        found = F.when(fields != len(schema.fields), F.lit("field_count")).when(bad_number, F.lit("bad_number"))
+        in_folder = F.col("file_name").startswith(folder)
+        problem = F.when(in_folder, found) if problem is None else problem.when(in_folder, found)
+    # No folder's name begins another's, so one scan judges each record by its own schema.
+    return records(lines, "").select("file_name", "line_no", fields.cast("int").alias("fields"), problem.alias("problem")).where(
+        F.col("problem").isNotNull())

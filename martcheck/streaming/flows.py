@@ -1,29 +1,28 @@
 """Structured Streaming jobs over the transfer feed.
 
-The feed is a folder that receives Parquet files of transfer rows (the columns of
-``bank_operations``) in arrival order. Each job reads it with ``readStream``, processes whatever
-has arrived, and keeps a stored result current. Progress lives in the job's checkpoint folder,
-so a job that is stopped, or loses executors, resumes where it left off: a micro-batch that was
-cut short is replayed with the same batch id, and every write below replaces the output of that
-batch id instead of adding to it. No row is lost or counted twice.
-
-The stored results are logs of per-batch partial results, partitioned by ``batch_id``, merged
-when read. :func:`compact_log` writes the merged log as a snapshot; readers given the snapshot
-folder read the newest snapshot plus the batches after it, so reads stay bounded as the log grows. A batch costs work in proportion to its own rows, not to the whole history, and no
-job holds per-key state in the state store (the keys are accounts and operation ids, which grow
-with the data). Late rows need no watermark: a row counts in the batch it arrives in, however old
-its operation day is.
+The feed is a folder that receives Parquet files of transfer rows (the columns of ``bank_operations``) in arrival
+order. Each job reads it with ``readStream`` and merges every batch into a lasting table of the catalog, which
+readers find by name and complete at any time (:mod:`martcheck.sources.published`).
+
+Progress lives in the job's checkpoint folder. A batch that was cut short is run again with the same number, and the
+table's version tells which batch it holds, so a batch that was merged before is left out. No row is lost or
+counted twice. Late rows need no watermark: a row counts in the batch it arrives in, however old its day is.
+
+A batch writes its table anew, since files can't be changed in place. Totals per account or day are small. The table
+of all transfers isn't, so give that job few large batches, such as one run a day.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcheck.functions.dates import strict_date
-from martcheck.plans.mart import flows_from_totals, leg_totals, publish_mart
+from martcheck.plans.mart import flows_from_totals, leg_totals
+from martcheck.sources.published import publish_table, published_table, published_version
 from martcheck.tables import MART_TABLE, resolved_path
 
 OPERATIONS_SCHEMA = (
@@ -42,122 +41,63 @@ def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int
     return reader.parquet(feed_path)
 
 
-def write_batch(df: DataFrame, store_path: str, batch_id: int) -> None:
-    """Store ``df`` as the partition ``batch_id`` of the log at ``store_path``, replacing
-    whatever an earlier attempt of the same batch left there."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(store_path))
-
-
-def read_log(spark: SparkSession, store_path: str, schema: str) -> DataFrame:
-    """The stored log at ``store_path``; an empty table of ``schema`` before the first batch."""
-    if not resolved_path(spark, store_path)[1]:
-        return spark.createDataFrame([], schema + ", batch_id bigint")
-    return spark.read.parquet(store_path)
-
-
-def _latest_snapshot(spark: SparkSession, snapshot_path: str | None) -> tuple[DataFrame | None, int | None]:
-    """The newest snapshot at ``snapshot_path`` (without its ``upto_batch`` column) and the last
-    batch id it covers; ``(None, None)`` when there is none."""
-    if snapshot_path is None or not resolved_path(spark, snapshot_path)[1]:
-        return None, None
-    snapshots = spark.read.parquet(snapshot_path)
-    upto = snapshots.agg(F.max("upto_batch")).first()[0]  # one scalar
-    if upto is None:
-        return None, None
-    return snapshots.where(F.col("upto_batch") == F.lit(upto)).drop("upto_batch"), upto
-
-
-def log_rows(spark: SparkSession, store_path: str, schema: str, snapshot_path: str | None = None) -> DataFrame:
-    """The rows to merge for the current result: the newest snapshot, if any, plus the batches
-    stored after it. Older batch partitions are pruned, not read, so reading costs the snapshot
-    and the recent batches however long the log grows."""
-    log = read_log(spark, store_path, schema)
-    snapshot, upto = _latest_snapshot(spark, snapshot_path)
-    if snapshot is None:
-        return log.drop("batch_id")
-    return snapshot.unionByName(log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id"))
-
-
-def compact_log(spark: SparkSession, store_path: str, snapshot_path: str, schema: str,
-                merge: Callable[[DataFrame], DataFrame]) -> int | None:
-    """Write ``merge`` of everything logged so far as a snapshot covering up to the last stored
-    batch id, and return that id (``None`` while the log is empty).
-
-    Nothing is removed: batch partitions stay where they are, and readers given
-    ``snapshot_path`` simply skip those the newest snapshot covers. A snapshot that already
-    exists for the same last batch is kept as it is, so running compaction twice is harmless.
+def merge_batch(rows: DataFrame, merge: Callable[[DataFrame], DataFrame], table: str, stream: str, batch_id: int) -> DataFrame:
+    """Merge ``rows`` into the stored ``table`` as batch ``batch_id`` of ``stream``, and return the table.
+
+    ``merge`` reduces the stored rows and the new ones to one row per key. A batch that the table holds already
+    changes nothing. A table that another stream fills is refused, as its rows would count twice.
     """
-    upto = read_log(spark, store_path, schema).agg(F.max("batch_id")).first()[0]  # one scalar
-    if upto is None:
-        return None
-    _, covered = _latest_snapshot(spark, snapshot_path)
-    if covered is not None and covered >= upto:
-        return covered
-    rows = merge(log_rows(spark, store_path, schema, snapshot_path))
-    rows.withColumn("upto_batch", F.lit(upto).cast("bigint")).write.mode("append") \
-        .partitionBy("upto_batch").parquet(snapshot_path)
-    return upto
-
-
-def run_available(stream: DataFrame, per_batch: Callable[[DataFrame, int], None], checkpoint_path: str,
-                  name: str | None = None) -> None:
-    """Process everything that has arrived in ``stream`` with ``per_batch``, then stop.
-
-    Progress is saved under ``checkpoint_path``; the next run continues from there. A caller
-    that keeps the job running instead uses the same pieces with a processing-time trigger.
+    spark = rows.sparkSession
+    version = published_version(spark, table)
+    if version:
+        owner, _, last = version.rpartition("-")
+        if owner != stream:
+            raise ValueError(f"table {table} is filled by another stream")
+        if int(last) >= batch_id:
+            return published_table(spark, table)
+        rows = published_table(spark, table).unionByName(rows)
+    return publish_table(merge(rows), table, f"{stream}-{batch_id}")
+
+
+def keep_current(stream: DataFrame, table: str, checkpoint_path: str, reduce: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame], DataFrame], then: Callable[[DataFrame], object] | None = None) -> None:
+    """Merge everything that has arrived in ``stream`` into ``table``, then stop.
+
+    ``reduce`` turns the transfers of a batch into rows of the table, and ``then`` gets the table after each
+    batch. The next run continues from the progress saved under ``checkpoint_path``.
     """
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_path)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-# --- income and outcome per account -------------------------------------------------------------
-
-FLOW_LOG_SCHEMA = "account_num bigint, income bigint, outcome bigint"
+    name = f"{zlib.crc32(resolved_path(stream.sparkSession, checkpoint_path)[0].encode()):08x}"
 
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = merge_batch(reduce(batch), merge, table, name, batch_id)
+        if then:
+            then(stored)
 
-def stream_account_flows(spark: SparkSession, feed_path: str, store_path: str, checkpoint_path: str,
-                         max_files_per_trigger: int | None = None) -> None:
-    """Add the transfers that arrived since the last run to the per-account flow log.
+    stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_path).trigger(
+        availableNow=True).start().awaitTermination()
 
-    Each batch is reduced to one row per account (partial sums, combined before the shuffle,
-    so a hot account costs one row per task) and stored as that batch's partition.
-    """
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(leg_totals(batch), store_path, batch_id)
 
-    run_available(feed_stream(spark, feed_path, max_files_per_trigger), per_batch, checkpoint_path)
+# --- income and outcome per account -------------------------------------------------------------
 
 
 def merge_flows(rows: DataFrame) -> DataFrame:
-    """Per-account totals over logged flow rows (or a snapshot plus later batches)."""
+    """One row per account of ``rows(account_num, income, outcome)``."""
     return rows.groupBy("account_num").agg(F.sum("income").alias("income"), F.sum("outcome").alias("outcome"))
 
 
-def current_account_flows(spark: SparkSession, accounts: DataFrame, store_path: str,
-                          publish_path: str | None = None, snapshot_path: str | None = None) -> DataFrame:
-    """The mart over everything the flow log holds, registered as ``dm_sum_operations``.
+def stream_account_flows(spark: SparkSession, feed_path: str, accounts: DataFrame, checkpoint_path: str,
+                         mart: str = MART_TABLE, max_files_per_trigger: int | None = None) -> None:
+    """Keep the account flow mart, the table ``mart``, current with the transfers that have arrived.
 
-    With ``publish_path``, the mart is also stored there (replacing the previous copy) and the
-    stored copy is what is registered and returned. With ``snapshot_path`` (see
-    :func:`compact_log`), the log is read from its newest snapshot on.
+    What every account received and sent so far is kept in the table ``<mart>_totals``. If a run is cut short
+    between the two tables, the repeated batch brings the mart up to date.
     """
-    totals = merge_flows(log_rows(spark, store_path, FLOW_LOG_SCHEMA, snapshot_path))
-    mart = flows_from_totals(accounts, totals)
-    if publish_path:
-        return publish_mart(spark, mart, publish_path)
-    mart.createOrReplaceTempView(MART_TABLE)
-    return mart
+    keep_current(feed_stream(spark, feed_path, max_files_per_trigger), f"{mart}_totals", checkpoint_path, leg_totals,
+                 merge_flows, lambda totals: publish_table(flows_from_totals(accounts, totals), mart))
 
 
 # --- one current row per operation id -----------------------------------------------------------
 
-VERSION_LOG_SCHEMA = OPERATIONS_SCHEMA
-
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per ``operation_id``: the version with the greatest ``loaded_at``; among those,
@@ -174,57 +114,30 @@ def latest_versions(rows: DataFrame) -> DataFrame:
         "v.loaded_at")
 
 
-def stream_latest_versions(spark: SparkSession, feed_path: str, store_path: str, checkpoint_path: str,
+def stream_latest_versions(spark: SparkSession, feed_path: str, table: str, checkpoint_path: str,
                            max_files_per_trigger: int | None = None) -> None:
-    """Merge the transfers that arrived since the last run into the version log by id: each
-    batch stores only its own latest version per operation id."""
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_versions(batch), store_path, batch_id)
-
-    run_available(feed_stream(spark, feed_path, max_files_per_trigger), per_batch, checkpoint_path)
-
-
-def merge_versions(rows: DataFrame) -> DataFrame:
-    """The latest version per operation id over logged version rows."""
-    return latest_versions(rows.select(*OPERATION_COLUMNS))
-
-
-def current_versions(spark: SparkSession, store_path: str, snapshot_path: str | None = None) -> DataFrame:
-    """The current row per operation id over every stored batch, whatever their arrival order."""
-    return merge_versions(log_rows(spark, store_path, VERSION_LOG_SCHEMA, snapshot_path))
+    """Keep ``table`` current: one row per operation id, the latest version that has arrived."""
+    keep_current(feed_stream(spark, feed_path, max_files_per_trigger), table, checkpoint_path, latest_versions, latest_versions)
 
 
 # --- count and amount per operation day ---------------------------------------------------------
 
-DAY_LOG_SCHEMA = "operation_day date, transfers bigint, amount bigint"
-
 
 def day_totals(rows: DataFrame) -> DataFrame:
     """Rows and summed amounts per operation day (NULL day: missing or not a real date)."""
     return rows.groupBy(strict_date("operation_date").alias("operation_day")).agg(
-        F.count(F.lit(1)).alias("transfers"), F.sum("operation_sum").alias("amount"))
-
-
-def stream_daily_totals(spark: SparkSession, feed_path: str, store_path: str, checkpoint_path: str,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Add the per-day counts and sums of the transfers that arrived since the last run."""
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(day_totals(batch), store_path, batch_id)
-
-    run_available(feed_stream(spark, feed_path, max_files_per_trigger), per_batch, checkpoint_path)
+        F.count(F.lit(1)).alias("transfers"), F.coalesce(F.sum("operation_sum"), F.lit(0)).alias("amount"))
 
 
 def merge_days(rows: DataFrame) -> DataFrame:
-    """Rows and amounts per operation day over logged day rows (``amount`` NULL while no amount
-    was given)."""
-    return rows.groupBy("operation_day").agg(
-        F.sum("transfers").cast("bigint").alias("transfers"), F.sum("amount").cast("bigint").alias("amount"))
+    """One row per day of ``rows(operation_day, transfers, amount)``."""
+    return rows.groupBy("operation_day").agg(F.sum("transfers").alias("transfers"), F.sum("amount").alias("amount"))
 
 
-def current_daily_totals(spark: SparkSession, store_path: str, snapshot_path: str | None = None) -> DataFrame:
-    """Per operation day over every stored batch; ``amount`` is 0 when no amount was given."""
-    merged = merge_days(log_rows(spark, store_path, DAY_LOG_SCHEMA, snapshot_path))
-    return merged.select("operation_day", "transfers", F.coalesce(F.col("amount"), F.lit(0)).cast("bigint").alias("amount"))
+def stream_daily_totals(spark: SparkSession, feed_path: str, table: str, checkpoint_path: str,
+                        max_files_per_trigger: int | None = None) -> None:
+    """Keep ``table`` current: transfers and their amount per operation day, 0 when no amount was given."""
+    keep_current(feed_stream(spark, feed_path, max_files_per_trigger), table, checkpoint_path, day_totals, merge_days)
 
 
 # DuckDB: the current row per operation id over the whole feed.

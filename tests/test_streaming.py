@@ -1,14 +1,17 @@
-"""The stream jobs on a feed each test lands itself, file by file: results after several runs
-equal the batch computation over everything landed, a rerun with nothing new changes nothing,
-and late rows count."""
+"""The stream jobs on a feed each test lands itself, file by file: the stored tables hold the batch computation
+over everything landed after every run, a repeated batch changes nothing, and late rows count."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 import tempfile
+import uuid
+
+import pytest
 
 from martcheck.plans.mart import account_flows
+from martcheck.sources.published import publish_table, published_table, published_version
 from martcheck.streaming import flows
 
 T0 = dt.datetime(2024, 1, 1, 0, 0)
@@ -26,9 +29,9 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def _paths():
+def _names():
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    return (os.path.join(base, "feed"), os.path.join(base, "store"), os.path.join(base, "checkpoint"))
+    return os.path.join(base, "feed"), f"t_{uuid.uuid4().hex}", os.path.join(base, "checkpoint")
 
 
 FIRST = [
@@ -44,97 +47,74 @@ SECOND = [
 ]
 
 
-def test_account_flows_over_two_runs(spark):
-    feed, store, ck = _paths()
-    accounts = spark.createDataFrame([(1, 10, "Ф"), (2, 20, "Ю"), (3, 30, "Ф"), (3, 30, "Ф")],
-                                     "id bigint, account_num bigint, client_type string")
-    _land(_rows(spark, FIRST), feed)
-    flows.stream_account_flows(spark, feed, store, ck)
-    _land(_rows(spark, SECOND), feed)
-    flows.stream_account_flows(spark, feed, store, ck, max_files_per_trigger=1)
-    flows.stream_account_flows(spark, feed, store, ck)  # nothing new: no change
-    everything = _rows(spark, FIRST + SECOND)
-    assert _same(flows.current_account_flows(spark, accounts, store), account_flows(accounts, everything))
+ACCOUNTS = [(1, 10, "Ф"), (2, 20, "Ю"), (3, 30, "Ф"), (3, 30, "Ф"), (4, None, "Ф")]
+
 
+def test_the_mart_is_current_after_every_run(spark):
+    feed, table, progress = _names()
+    accounts = spark.createDataFrame(ACCOUNTS, "id bigint, account_num bigint, client_type string")
+    landed = []
+    for rows in (FIRST, SECOND, []):  # the last run finds nothing new
+        if rows:
+            _land(_rows(spark, rows), feed)
+        landed += rows
+        flows.stream_account_flows(spark, feed, accounts, progress, table, max_files_per_trigger=1)
+        assert _same(published_table(spark.newSession(), table), account_flows(accounts, _rows(spark, landed)))
 
-def test_latest_versions_over_two_runs(spark):
-    feed, store, ck = _paths()
-    _land(_rows(spark, SECOND), feed)          # the newer version of id 1 lands first
-    flows.stream_latest_versions(spark, feed, store, ck)
-    _land(_rows(spark, FIRST), feed)
-    flows.stream_latest_versions(spark, feed, store, ck)
-    got = {r["operation_id"]: r["operation_sum"] for r in flows.current_versions(spark, store).collect()}
-    assert got == {1: 150, 2: 5, 3: 7, 4: None, 5: 9, 6: 4}
+
+def test_latest_versions_whatever_the_order(spark):
+    feed, table, progress = _names()
+    for rows in (SECOND, FIRST):  # the newer version of id 1 lands first
+        _land(_rows(spark, rows), feed)
+        flows.stream_latest_versions(spark, feed, table, progress)
+    assert {r["operation_id"]: r["operation_sum"] for r in published_table(spark, table).collect()} == {
+        1: 150, 2: 5, 3: 7, 4: None, 5: 9, 6: 4}
 
 
 def test_daily_totals_count_late_rows(spark):
-    feed, store, ck = _paths()
-    _land(_rows(spark, FIRST), feed)
-    flows.stream_daily_totals(spark, feed, store, ck)
-    _land(_rows(spark, SECOND), feed)
-    flows.stream_daily_totals(spark, feed, store, ck)
-    got = {r["operation_day"]: (r["transfers"], r["amount"])
-           for r in flows.current_daily_totals(spark, store).collect()}
-    assert got == {
-        dt.date(2024, 3, 1): (3, 255),
-        dt.date(2024, 3, 2): (2, 7),
-        dt.date(2024, 1, 15): (1, 9),
-        None: (1, 4),
-    }
-
-
-def test_a_replayed_batch_replaces_its_own_output(spark):
-    """A micro-batch cut short is replayed with the same batch id; its rows count once."""
-    _, store, _ = _paths()
-    batch = _rows(spark, FIRST)
-    flows.write_batch(flows.leg_totals(batch), store, 0)
-    flows.write_batch(flows.leg_totals(batch), store, 0)  # the replay
-    flows.write_batch(flows.leg_totals(_rows(spark, SECOND)), store, 1)
-    log = flows.read_log(spark, store, flows.FLOW_LOG_SCHEMA)
-    assert sorted(r["batch_id"] for r in log.select("batch_id").distinct().collect()) == [0, 1]
-    got = {r["account_num"]: (r["income"], r["outcome"])
-           for r in log.groupBy("account_num").agg({"income": "sum", "outcome": "sum"})
-           .withColumnsRenamed({"sum(income)": "income", "sum(outcome)": "outcome"}).collect()}
-    assert got[10] == (5 + 7 + 9, 100 + 7 + 150)  # a doubled replay would give (33, 364)
-
-
-def test_reads_through_snapshots_equal_reads_of_the_whole_log(spark):
-    feed, store, ck = _paths()
-    snapshots = store + "-snapshots"
-    accounts = spark.createDataFrame([(1, 10, "Ф"), (2, 20, "Ю"), (3, 30, "Ф")],
-                                     "id bigint, account_num bigint, client_type string")
-    logs = [
-        (flows.stream_account_flows, flows.FLOW_LOG_SCHEMA, flows.merge_flows,
-         lambda snap: flows.current_account_flows(spark, accounts, store + "/flows", snapshot_path=snap)),
-        (flows.stream_latest_versions, flows.VERSION_LOG_SCHEMA, flows.merge_versions,
-         lambda snap: flows.current_versions(spark, store + "/versions", snap)),
-        (flows.stream_daily_totals, flows.DAY_LOG_SCHEMA, flows.merge_days,
-         lambda snap: flows.current_daily_totals(spark, store + "/days", snap)),
-    ]
-    names = ["flows", "versions", "days"]
-    assert flows.compact_log(spark, store + "/flows", snapshots + "/flows", flows.FLOW_LOG_SCHEMA,
-                             flows.merge_flows) is None  # nothing logged yet
-    for rows in (FIRST, SECOND, [(7, 20, 30, 11, "03.03.2024", T0 + dt.timedelta(days=2))]):
+    feed, table, progress = _names()
+    for rows in (FIRST, SECOND):
         _land(_rows(spark, rows), feed)
-        for (job, schema, merge, current), name in zip(logs, names):
-            job(spark, feed, f"{store}/{name}", f"{ck}/{name}")
-            whole = current(None)
-            upto = flows.compact_log(spark, f"{store}/{name}", f"{snapshots}/{name}", schema, merge)
-            again = flows.compact_log(spark, f"{store}/{name}", f"{snapshots}/{name}", schema, merge)
-            assert upto is not None and again == upto
-            assert _same(current(f"{snapshots}/{name}"), whole)
-    # a batch stored after the newest snapshot is read from the log
-    _land(_rows(spark, [(8, 10, 20, 2, "04.03.2024", T0 + dt.timedelta(days=3))]), feed)
-    for (job, _, _, current), name in zip(logs, names):
-        job(spark, feed, f"{store}/{name}", f"{ck}/{name}")
-        assert _same(current(f"{snapshots}/{name}"), current(None))
-
-
-def test_batches_covered_by_a_snapshot_are_pruned(spark):
-    feed, store, ck = _paths()
-    _land(_rows(spark, FIRST), feed)
-    flows.stream_daily_totals(spark, feed, store, ck)
-    upto = flows.compact_log(spark, store, store + "-snapshots", flows.DAY_LOG_SCHEMA, flows.merge_days)
-    rows = flows.log_rows(spark, store, flows.DAY_LOG_SCHEMA, store + "-snapshots")
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "(batch_id#" in plan and f"> {upto})" in plan and "PartitionFilters: [isnotnull(batch_id" in plan
+        flows.stream_daily_totals(spark, feed, table, progress)
+    assert {r["operation_day"]: (r["transfers"], r["amount"]) for r in published_table(spark, table).collect()} == {
+        dt.date(2024, 3, 1): (3, 255), dt.date(2024, 3, 2): (2, 7), dt.date(2024, 1, 15): (1, 9), None: (1, 4)}
+
+
+def test_a_repeated_batch_counts_once(spark):
+    """A batch that was cut short after it was stored is run again with the same number."""
+    _, table, _ = _names()
+    first, second = (flows.leg_totals(_rows(spark, rows)) for rows in (FIRST, SECOND))
+    for batch_id, rows in ((0, first), (0, first), (1, second), (1, second), (0, first)):
+        flows.merge_batch(rows, flows.merge_flows, table, "feed", batch_id)
+    assert published_version(spark, table) == "feed-1"
+    got = {r["account_num"]: (r["income"], r["outcome"]) for r in published_table(spark, table).collect()}
+    assert got[10] == (5 + 7 + 9, 100 + 7 + 150)
+
+
+def test_a_batch_that_fails_leaves_the_table(spark):
+    _, table, _ = _names()
+    flows.merge_batch(flows.leg_totals(_rows(spark, FIRST)), flows.merge_flows, table, "feed", 0)
+    before = published_table(spark, table).collect()
+    broken = flows.leg_totals(_rows(spark, SECOND)).selectExpr("account_num", "income + raise_error('cut short') as income", "outcome")
+    with pytest.raises(Exception, match="cut short"):
+        flows.merge_batch(broken, flows.merge_flows, table, "feed", 1)
+    assert sorted(published_table(spark, table).collect()) == sorted(before) and published_version(spark, table) == "feed-0"
+
+
+def test_a_table_belongs_to_one_stream(spark):
+    _, table, _ = _names()
+    rows = flows.leg_totals(_rows(spark, FIRST))
+    flows.merge_batch(rows, flows.merge_flows, table, "feed", 0)
+    with pytest.raises(ValueError, match="another stream"):
+        flows.merge_batch(rows, flows.merge_flows, table, "other", 0)
+
+
+def test_published_tables_switch_as_a_whole(spark):
+    name = f"t_{uuid.uuid4().hex}"
+    first = publish_table(spark.range(3), name)
+    publish_table(spark.range(5), name)
+    spark.range(9).createOrReplaceTempView(name)  # a view of the same name does not hide the table
+    assert published_table(spark, name).count() == 5 and first.count() == 3
+    assert published_table(spark.newSession(), name).count() == 5
+    with pytest.raises(ValueError, match="columns"):
+        publish_table(spark.range(2).withColumnRenamed("id", "other"), name)
