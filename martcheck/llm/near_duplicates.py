@@ -5,7 +5,8 @@ distinct word shingles. Two documents agree in a coordinate with a probability e
 resemblance (Jaccard similarity) of their shingle sets. Documents are posted under each
 (coordinate, value) pair of a signature prefix, an inverted index over coordinates. Pairs that meet
 in the index and agree in at least ``MATCHES`` coordinates are confirmed on their full shingle sets.
-The prefix is as long as it takes for such a pair to meet at least twice.
+The prefix is as long as it takes for such a pair to meet at least twice. Signatures are compared first, and
+only the texts of documents that agree with another one of their group are read again.
 
 With 20 coordinates and 6 matches, a pair of resemblance 0.8 is overlooked once in five million
 times. Documents with equal shingle sets are one item from the start, and groups of near copies are
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from martcheck.llm.components import connected_components
 from martcheck.llm.posting_groups import linked_pairs
-from martcheck.llm.words import min_hashes, mix, shingles, signature_constants
+from martcheck.llm.words import forget_words, min_hashes, mix, shingles, signature_constants
 from martcheck.tables import new_work_dir, read_table
 
 COORDINATES = 20
@@ -32,7 +33,7 @@ MATCHES = 6
 _MULTIPLIERS = signature_constants(COORDINATES)
 _PREFIX = COORDINATES - MATCHES + 2
 
-_SKETCH = "doc_id long, n_shingles long, set_high long, set_low long, keys array<long>"
+_SKETCH = "doc_id long, n_shingles long, set_high long, set_low long, signature binary, keys array<long>"
 
 
 def _sketches(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -44,9 +45,11 @@ def _sketches(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(text, size)
                 digest = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), np.int64)
-                keys = mix(min_hashes(found, _MULTIPLIERS)[:_PREFIX] + places).view(np.int64) if len(found) else None
-                out.append((doc_id, len(found), digest[0], digest[1], keys))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_high", "set_low", "keys"])
+                signature = min_hashes(found, _MULTIPLIERS)
+                keys = mix(signature[:_PREFIX] + places).view(np.int64) if len(found) else None
+                out.append((doc_id, len(found), digest[0], digest[1], signature.tobytes(), keys))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_high", "set_low", "signature", "keys"])
+        forget_words()
 
     return run
 
@@ -78,6 +81,12 @@ def _alike(size: int, percent: int) -> Callable[[pd.Series], Callable[[int], np.
     return load
 
 
+def _agree(signatures: pd.Series, others: pd.Series) -> np.ndarray:
+    """Whether the signatures of two equally long lists agree in ``MATCHES`` coordinates, pair by pair."""
+    a, b = (np.frombuffer(b"".join(x), np.uint64).reshape(-1, COORDINATES) for x in (signatures, others))
+    return (a == b).sum(axis=1) >= MATCHES
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -94,14 +103,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = spark.read.parquet(path)
     same = ["set_high", "set_low"]
     items = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys"))
+        F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys"),
+        F.min_by("signature", "doc_id").alias("sketch"))
     postings = items.select("id", F.explode("keys").alias("key"))
     payloads = texts.select(F.col("doc_id").alias("id"), F.col("text").alias("payload"))
-    links = linked_pairs(postings, payloads, _alike(shingle_words, percent))
+    links = linked_pairs(postings, payloads, _alike(shingle_words, percent), items.select("id", "sketch"), _agree)
     components = connected_components(links)
     classes = items.select(*same, "id").join(components, "id", "left").select(
         *same, F.coalesce("component", "id").alias("class_id"))
-    joined = sketches.drop("keys").join(classes, same, "left")
+    joined = sketches.drop("keys", "signature").join(classes, same, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))

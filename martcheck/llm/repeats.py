@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martcheck.llm.words import mix, word_hashes
+from martcheck.llm.words import forget_words, mix, word_hashes
 from martcheck.tables import new_work_dir, read_table
 
 REPEAT_BYTES = 400
@@ -100,6 +100,7 @@ def _runs(length: int, words: bool) -> Callable[[Iterator[pd.DataFrame]], Iterat
                 found = [x for x in map(of, rows["doc_id"], rows["text"]) if x is not None]
                 if found:
                     yield pd.concat(found)
+        forget_words()
 
     return run
 

@@ -22,6 +22,11 @@ class _WordHashes(dict):
 _HASHES = _WordHashes()
 
 
+def forget_words() -> None:
+    """Let go of all hashes, as a process that goes on to other work should."""
+    _HASHES.clear()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of each 64-bit value over all of its bits (a bijection)."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
