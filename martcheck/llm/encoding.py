@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 
-_WORDS_HELD = 500_000
+_WORDS_HELD = 150_000
 # A run of white space with a space inside: only there a space does not begin a new token.
 _SPACE_IN_RUN = re.compile(r"\s \s|\s $")
 _SAFE_BREAK = re.compile(r"(?<=\S)(?= )|(?<=\s)(?= \S)")
@@ -35,8 +35,9 @@ class TextEncoder:
     """Ids of whole texts, as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them.
 
     The tokenizers this serves never join characters before a space with what follows it, so the ids
-    of a text are those of its space-separated pieces, each with the space before it. The ids of
-    pieces are held in a dictionary of bounded size; only new ones go through the tokenizer. Texts
+    of a text are those of its space-separated pieces, each with the space before it. Only new pieces go
+    through the tokenizer. Most of them never come again, so their ids are held for a while only, and move to a
+    second dictionary when they do; both are of bounded size. Texts
     with a space inside a longer run of white space are broken where the run ends instead.
     """
 
@@ -45,7 +46,7 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._held: dict[str, bytes] = {}
+        self.forget()
 
         self._letters = _byte_letters()
         self._model = self._tokenizer.model
@@ -55,6 +56,11 @@ class TextEncoder:
         if [*map(self._word, probes)] != self._encode(probes):
             self._model = None
 
+    def forget(self) -> None:
+        """Let go of all ids, as a process that goes on to other work should."""
+        self._held: dict[str, bytes] = {}
+        self._recent: dict[str, bytes] = {}
+
     def _encode(self, pieces: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
@@ -63,9 +69,11 @@ class TextEncoder:
         """The ids of one plain word straight from the tokenizer's model."""
         word = word if self._keeps_space else word.lstrip(" ")
         word = word.lower() if self._folds else word
-        if not word.isascii() or word[0] == " ":
+        if not word.isascii():
             word = word.encode().decode("latin-1").translate(self._letters)
-        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(word)])
+        elif word[0] == " ":
+            word = self._letters[32] + word[1:]
+        return np.array([t.id for t in self._model.tokenize(word)], "<u4").tobytes()
 
     def _ids(self, pieces: list[str]) -> dict[str, bytes]:
         words = [p for p in pieces if p[-1:].isalpha()] if self._model else []
@@ -79,10 +87,13 @@ class TextEncoder:
         whole = [p for p, words in parts.items() if not words or "".join(words) != p]
         found = dict(zip(whole, self._encode(whole)))
         parts = {p: words for p, words in parts.items() if p not in found}
-        found |= self._ids([w for w in set().union(*parts.values()) if w not in self._held])
+        words = set().union(*parts.values())
+        known = {w: self._held[w] for w in words if w in self._held}
+        found |= self._ids([w for w in words if w not in known])
+        known |= found
         for piece, words in parts.items():
             if len(words) > 1:
-                found[piece] = b"".join([found[w] if w in found else self._held[w] for w in words])
+                found[piece] = b"".join([known[w] for w in words])
         return found
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
@@ -95,14 +106,15 @@ class TextEncoder:
             else:
                 first, *rest = text.split(" ")
                 broken.append([first, *[" " + piece for piece in rest]])
-        new = self._learn({piece for piece in set().union(*broken) if piece not in self._held})
-        if len(self._held) + len(new) > _WORDS_HELD:
-            kept = self._held if len(self._held) > len(new) else {}
-            known = {**self._held, **new}
-            self._held = kept
-        else:
-            self._held.update(new)
-            known = self._held
+        pieces = set().union(*broken)
+        known = {p: self._held[p] for p in pieces if p in self._held}
+        again = {p: self._recent[p] for p in pieces if p in self._recent and p not in known}
+        new = self._learn({p for p in pieces if p not in known and p not in again})
+        for held, more in ((self._held, again), (self._recent, new)):
+            if len(held) > _WORDS_HELD:
+                held.clear()
+            held.update(more)
+        known |= again | new
         return [b"".join(map(known.__getitem__, pieces)) for pieces in broken]
 
 

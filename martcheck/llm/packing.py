@@ -88,6 +88,7 @@ def _pieces(tokenizer: str, capacity: int, end_id: int) -> Callable[[Iterator[pd
                         own = ids[start : start + width]
                         rows.append((doc_id, piece, start // 4, len(own) // 4, own))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+        text_encoder(tokenizer).forget()
 
     return run
 

@@ -125,6 +125,7 @@ def _write_shards(tokenizer: str, end_id: int, first_rule: int) -> Callable[[Ite
                     held += len(ids) // 4 + 1
                     if held >= SHARD_IDS:
                         yield full()
+        text_encoder(tokenizer).forget()
         if doc_ids:
             yield full()
 
