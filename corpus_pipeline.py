@@ -18,7 +18,7 @@ from martcheck.llm.encoding import tokenizer_file
 from martcheck.llm.mixing import count_words, mix_sources
 from martcheck.llm.near_duplicates import near_duplicates
 from martcheck.llm.packing import pack_documents
-from martcheck.llm.quality import combine_with_sites, fit_on_labels, unwanted_evidence
+from martcheck.llm.quality import combine_with_sites, fit_on_labels, store_evidence
 from martcheck.llm.repeats import without_repeats
 from martcheck.tables import new_work_dir, read_table
 
@@ -27,18 +27,22 @@ from martcheck.tables import new_work_dir, read_table
 REPEAT_WORDS = 51
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def keep_wanted(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out poor and toxic documents, by their text and the record of their source."""
+    """Leave out poor and toxic documents, by their text and the record of their source. Rows that share a
+    ``doc_id`` go together, and rows without one stay."""
     model = fit_on_labels(docs, read_table(spark, tables_dir, "labels"))
-    judged = docs.select(F.struct("*").alias("doc"), F.col("source").alias("host"), F.col("lang").alias("path"),
-                         unwanted_evidence(model, F.col("text")).alias("evidence"))
-    return combine_with_sites(judged).where("kept").select("doc.*")
+    unwanted = combine_with_sites(store_evidence(model, docs)).where("not kept").select("doc_id")
+    return docs.join(unwanted, "doc_id", "left_anti").select(_columns(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     left_out = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(left_out, "doc_id", "left_anti").select(_columns(docs))
 
 
 @F.pandas_udf(StringType())
@@ -59,7 +63,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def _first_words(text: Column, count: Column) -> Column:
     """The text up to the end of its word number ``count`` and the white space after it."""
-    return F.array_join(F.slice(F.split(text, r"(?<=\s)(?=\S)"), 1, F.greatest(count, F.lit(1)).cast("int")), "")
+    # White space before the first word is a part of its own.
+    parts = F.greatest(count, F.lit(1)) + text.rlike(r"\A\s").cast("int")
+    return F.array_join(F.slice(F.split(text, r"(?<=\s)(?=\S)"), 1, parts.cast("int")), "")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

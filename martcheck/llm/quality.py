@@ -143,10 +143,12 @@ def combine_with_sites(judged: DataFrame, strength: float = 50.0, most: float =
     rates = sites.join(hosts, F.col("host").eqNullSafe(F.col("h"))).select(
         "h", F.col("path").alias("p"), "host_rate", "all_rate",
         ((F.col("sum") + strength * F.col("host_rate")) / (F.col("n") + strength)).alias("path_rate"))
-    found = judged.join(rates, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")))
-    odds = _log_odds(F.col("evidence")) + _log_odds(F.col("path_rate")) - _log_odds(F.col("all_rate"))
-    found = found.withColumn("unwanted", 1 / (1 + F.exp(-odds)))
-    return found.withColumn("kept", F.col("unwanted") <= most).drop("h", "p", "all_rate")
+    # The caller's columns stay together, whatever their names are.
+    found = judged.select(F.struct("*").alias("judged")).join(
+        rates, F.col("judged.host").eqNullSafe(F.col("h")) & F.col("judged.path").eqNullSafe(F.col("p")))
+    odds = _log_odds(F.col("judged.evidence")) + _log_odds(F.col("path_rate")) - _log_odds(F.col("all_rate"))
+    unwanted = 1 / (1 + F.exp(-odds))
+    return found.select("judged.*", "host_rate", "path_rate", unwanted.alias("unwanted"), (unwanted <= most).alias("kept"))
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -156,11 +158,17 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality(docs.select("doc_id", "text").join(labels.select("doc_id", bad.alias("bad")), "doc_id"))
 
 
-def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality of every document; a source is a host, and its texts of one language are a path."""
-    docs = read_table(spark, tables_dir, "documents")
-    model = fit_on_labels(docs, read_table(spark, tables_dir, "labels"))
+def store_evidence(model: QualityModel, docs: DataFrame) -> DataFrame:
+    """``doc_id, host, path, evidence`` of every row of ``docs(doc_id, text, source, lang)``, judged once and stored.
+
+    A source is a host, and its texts of one language are a path."""
     judged = docs.select("doc_id", F.col("source").alias("host"), F.col("lang").alias("path"),
                          unwanted_evidence(model, F.col("text")).alias("evidence"))
-    judged.write.parquet(path := new_work_dir(spark, "evidence"))
-    return combine_with_sites(spark.read.parquet(path))
+    judged.write.parquet(path := new_work_dir(docs.sparkSession, "evidence"))
+    return docs.sparkSession.read.parquet(path)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return combine_with_sites(store_evidence(fit_on_labels(docs, read_table(spark, tables_dir, "labels")), docs))
