@@ -61,7 +61,7 @@ def _alike(size: int, percent: int) -> Callable[[pd.Series], Callable[[int], np.
         sizes = np.array([len(s) for s in sets])
         values = np.concatenate(sets)
         order = np.argsort(values, kind="stable")
-        values, owners = values[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        values, owners = values[order], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
 
         def linked(at: int) -> np.ndarray:
             matched = (signatures == signatures[at]).sum(axis=1) >= MATCHES
@@ -72,8 +72,12 @@ def _alike(size: int, percent: int) -> Callable[[pd.Series], Callable[[int], np.
             else:
                 low = np.searchsorted(values, sets[at], "left")
                 counts = np.searchsorted(values, sets[at], "right") - low
-                starts = np.repeat(low - np.cumsum(counts) + counts, counts)
-                shared = np.bincount(owners[starts + np.arange(len(starts))], minlength=len(sets))
+                # A million places at a time, as a shingle can be in every set.
+                cuts = np.searchsorted(np.cumsum(counts), np.arange(1_000_000, counts.sum(), 1_000_000))
+                shared = np.zeros(len(sets), np.int64)
+                for first, n in zip(np.split(low, cuts), np.split(counts, cuts)):
+                    places = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    shared += np.bincount(owners[places], minlength=len(sets))
             return matched & (100 * shared >= percent * (sizes + sizes[at] - shared))
 
         return linked
@@ -81,12 +85,6 @@ def _alike(size: int, percent: int) -> Callable[[pd.Series], Callable[[int], np.
     return load
 
 
-def _agree(signatures: pd.Series, others: pd.Series) -> np.ndarray:
-    """Whether the signatures of two equally long lists agree in ``MATCHES`` coordinates, pair by pair."""
-    a, b = (np.frombuffer(b"".join(x), np.uint64).reshape(-1, COORDINATES) for x in (signatures, others))
-    return (a == b).sum(axis=1) >= MATCHES
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -107,7 +105,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.min_by("signature", "doc_id").alias("sketch"))
     postings = items.select("id", F.explode("keys").alias("key"))
     payloads = texts.select(F.col("doc_id").alias("id"), F.col("text").alias("payload"))
-    links = linked_pairs(postings, payloads, _alike(shingle_words, percent), items.select("id", "sketch"), _agree)
+    links = linked_pairs(postings, payloads, _alike(shingle_words, percent), items.select("id", "sketch"), MATCHES)
     components = connected_components(links)
     classes = items.select(*same, "id").join(components, "id", "left").select(
         *same, F.coalesce("component", "id").alias("class_id"))

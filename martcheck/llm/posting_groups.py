@@ -23,8 +23,6 @@ BLOCK_ROWS = 4096
 
 #: Gets the payloads of a block; returns a function from a position to a mask of the linked positions.
 Comparer = Callable[[pd.Series], Callable[[int], np.ndarray]]
-#: Gets the sketches of the first and of the second item of many pairs; returns a mask of the pairs that agree.
-Agreement = Callable[[pd.Series, pd.Series], np.ndarray]
 
 
 def _hubs(postings: DataFrame, block_rows: int) -> DataFrame:
@@ -74,18 +72,19 @@ def _block_links(compare: Comparer) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return find
 
 
-def _likely(agree: Agreement) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The rows, sorted by hub, whose sketch agrees with that of another row of the hub."""
+def _likely(matches: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The rows, sorted by hub, whose sketch agrees in ``matches`` places with that of another row of the hub."""
 
     def kept(rows: pd.DataFrame) -> pd.DataFrame:
         hubs, keep = rows["hub"].to_numpy(), np.zeros(len(rows), bool)
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1) if len(rows) else None
         near = np.arange(len(rows))
         for distance in range(1, len(rows)):
             near = near[near < len(rows) - distance]
             near = near[hubs[near] == hubs[near + distance]]
             if not len(near):
                 break
-            found = near[agree(rows["sketch"].iloc[near], rows["sketch"].iloc[near + distance])]
+            found = near[(sketches[near] == sketches[near + distance]).sum(axis=1) >= matches]
             keep[found] = keep[found + distance] = True
         return rows.loc[keep, ["hub", "id"]]
 
@@ -103,7 +102,7 @@ def _likely(agree: Agreement) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
 
 
 def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, sketches: DataFrame | None = None,
-                 agree: Agreement | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 matches: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(a, b)``: links that connect the same items as all links between items sharing keys do.
 
     ``postings(id, key)`` holds distinct rows, ``payloads(id, payload)`` one row per id. Groups of
@@ -111,19 +110,19 @@ def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, sk
     linked to the hub there are then compared with all other blocks of their group, those of one block
     with one other block at a time, so no task holds more than two blocks.
 
-    With ``sketches(id, sketch)``, two items can only be linked if their sketches ``agree``. Then members of a group
-    of one block that agree with no other are left out before payloads are read.
+    With ``sketches(id, sketch)``, two items can only be linked if at least ``matches`` of their sketches' 64-bit
+    numbers are equal. Then members of a group of one block that are so with no other are left out before payloads are read.
     """
     spark = postings.sparkSession
     members = _hubs(postings, block_rows)
     members.write.parquet(path := new_work_dir(spark, "members"))
     members = spark.read.parquet(path)
-    if agree:
+    if matches:
         sizes = members.groupBy("hub").agg(F.count(F.lit(1)).alias("n"))
         sizes.where(F.col("n") > block_rows).select("hub").write.parquet(path := new_work_dir(spark, "wide-hubs"))
         wide = spark.read.parquet(path)
         sketched = members.join(wide, "hub", "left_anti").join(sketches, "id").select("hub", "id", "sketch")
-        likely = sketched.repartition("hub").sortWithinPartitions("hub").mapInPandas(_likely(agree), "hub long, id long")
+        likely = sketched.repartition("hub").sortWithinPartitions("hub").mapInPandas(_likely(matches), "hub long, id long")
         likely.unionByName(members.join(wide, "hub", "left_semi").select("hub", "id")).write.parquet(path := new_work_dir(spark, "members"))
         members = spark.read.parquet(path)
     blocks = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
