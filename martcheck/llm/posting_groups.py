@@ -101,8 +101,8 @@ def _likely(matches: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
     return run
 
 
-def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, sketches: DataFrame | None = None,
-                 matches: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, block_rows: int = BLOCK_ROWS, *,
+                 sketches: DataFrame | None = None, matches: int = 0) -> DataFrame:
     """``(a, b)``: links that connect the same items as all links between items sharing keys do.
 
     ``postings(id, key)`` holds distinct rows, ``payloads(id, payload)`` one row per id. Groups of
