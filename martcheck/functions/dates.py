@@ -17,3 +17,8 @@ def strict_date(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, DATE_TEXT_FORMAT))
+
+
+def utc_day(moment: Column | str) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
