@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martcheck.llm.sampling import drawn
 from martcheck.tables import read_table
 
 TRAINING_ROWS = 20_000
@@ -67,11 +68,14 @@ def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on a sample of about ``rows`` rows of ``labelled(doc_id, text, lang)``. The model has one
-    vector per language, so only those reach the driver."""
+    """Fit on a sample of about ``rows`` rows of ``labelled(doc_id, text, lang)``, as many of each language as there
+    are, so a rare language is learnt at any size of the table. The model has one vector per language, so only those
+    reach the driver. Rows that repeat a text count once each."""
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null and text <> ''")
-    share = min(1.0, rows / max(1, labelled.select("lang").count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
+    counts = labelled.groupBy("lang").count().collect()
+    shares = [(r["lang"], min(1.0, rows / len(counts) / r["count"])) for r in counts]
+    sample = labelled.join(labelled.sparkSession.createDataFrame(shares, "lang string, share double"), "lang").where(
+        drawn("doc_id", F.col("share"), 3))
     merged: dict[str, np.ndarray] = {}
     for row in sample.coalesce(16).mapInPandas(_count_trigrams, "lang string, counts array<double>").toLocalIterator():
         merged[row["lang"]] = merged.get(row["lang"], 0) + np.array(row["counts"])
@@ -108,7 +112,8 @@ def _predict(model: LanguageModel) -> Callable[[Iterator[pd.Series]], Iterator[p
 
 def predict_language(model: LanguageModel, text: Column) -> Column:
     """``lang, score, ambiguous`` of each whole text. A NULL text and one without letters is
-    ``und`` with score 0; so is every text if the model was fitted on no rows."""
+    ``und`` with score 0; so is every text if the model was fitted on no rows. Of equally near languages the first
+    in code-point order is taken."""
     return F.pandas_udf(_predict(model), "lang string, score double, ambiguous boolean")(text)
 
 

@@ -1,7 +1,7 @@
 """License scans by ordered signature rules.
 
 A rule is a regular expression over the words of a text, with a label and a priority: exact identifiers
-first, then statements that something is licensed, then mere names. Rules are tried only on texts that
+first, then statements that something is licensed, then sentences of license texts and names of licenses. Rules are tried only on texts that
 hold their keyword. Where detections overlap, one that lies within another of a better or equal priority
 is suppressed, so that "licensed under the lesser general public license" is not also read as the
 general one. Everything is a Spark SQL expression.
@@ -84,37 +84,73 @@ FAMILIES = [
     ("zpl", "zope", "zope public"),
 ]
 
-#: How a license is named in a text, the surest form first; ``%s`` stands for the name of a family.
+#: Keywords of families whose names stand for nothing but a license. Other names (MIT is also a university, PHP a language)
+#: count only where the text speaks of a license or of licensing.
+ONLY_LICENSES = {"0bsd", "agpl", "beer", "bsd", "cc", "cc0", "cddl", "cecill", "creative", "eupl", "gpl", "lgpl", "mpl",
+                 "noncommercial", "sharealike", "unlicense", "wtfpl"}
+
+_VERSION = "(?: (?:version|v) ?[0-9]+(?: [0-9]+)?)?"
+#: How a license is named in a text, the surest form first; ``{name}`` stands for the name of a family and ``{license}``
+#: for a name that can only mean its license.
 FORMS = [
-    "spdx license identifier %s",
-    "(?:licensed|released|distributed|published|available|provided|covered) (?:under|by) (?:the )?(?:terms of )?(?:the )?%s"
-    "(?: licen[sc]e)?(?: (?:version|v) ?[0-9]+(?: [0-9]+)?)?",
-    "(?:subject to|terms of|conditions of|governed by) (?:the )?%s(?: licen[sc]e)?(?: (?:version|v) ?[0-9]+(?: [0-9]+)?)?",
-    "%s licen[sc]e(?: (?:version|v) ?[0-9]+(?: [0-9]+)?)?",
+    "spdx license identifier {name}",
+    "(?:licensed under (?:the |an? )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?"
+    "|(?:licensed|released|distributed|published|available|provided|covered) (?:under|by) (?:the |an? )?(?:terms of )?(?:the )?{license})"
+    + _VERSION,
+    "(?:subject to|terms of|conditions of|governed by) (?:the )?{license}" + _VERSION,
+    "{name} licen[sc]e" + _VERSION,
 ]
 
-#: Statements without the name of a family: label, keyword, pattern and priority.
+#: Sentences of license texts and statements without the name of a family: label, keyword, pattern and priority.
 STATEMENTS = [
     ("all-rights-reserved", "rights reserved", "all rights reserved", 2),
     ("public-domain", "public domain", "(?:dedicated|released) (?:in)?to the public domain", 1),
     ("public-domain", "public domain", "in the public domain", 3),
+    ("agpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu affero general public license", 1),
+    ("apache", "applicable law", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", 2),
+    ("artistic", "package", "the intent of this document is to state the conditions under which a package may be copied", 2),
+    ("beerware", "retain this notice", "as long as you retain this notice you can do whatever you want with this stuff", 2),
+    ("boost", "permission", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software", 2),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", 2),
-    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy", 2),
+    ("bsd", "redistributions", "redistributions of source code must retain the above copyright notice", 2),
+    ("bsd", "redistributions", "redistributions in binary form must reproduce the above copyright notice", 2),
+    ("bsd", "endorse", "may be used to endorse or promote products derived from this software without specific prior written permission", 2),
+    ("bsd", "advertising", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment", 2),
+    ("epl", "accompanying", "this program and the accompanying materials are made available under the terms of the eclipse public license", 1),
+    ("fsfap", "royalty", "copying and distribution of this file with or without modification are permitted in any medium without royalty", 2),
+    ("gfdl", "document", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license", 1),
+    ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license", 1),
+    ("hpnd", "permission", "permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted", 2),
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose", 2),
+    ("lgpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license", 1),
+    ("lppl", "latex", "this work may be distributed and or modified under the conditions of the latex project public license", 1),
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy", 2),
+    ("mit", "permission notice", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", 2),
+    ("mpl", "source code form", "this source code form is subject to the terms of the mozilla public license", 1),
+    ("openssl", "openssl", "this product includes software developed by the openssl project for use in the openssl toolkit", 2),
+    ("postgresql", "permission", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted", 2),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", 1),
+    ("unlicense", "anyone is free", "anyone is free to copy modify publish use compile sell or distribute this software", 2),
+    ("zlib", "held liable", "in no event will the authors be held liable for any damages arising from the use of this software", 2),
+    ("zlib", "altered source", "altered source versions must be plainly marked as such", 2),
 ]
 
-#: Line ends, comment marks and punctuation may stand between the words.
-_GATE = (r"(?i)licen[sc]e|rights reserved|public domain|redistribution and|permission (?:is|to)|subject to|(?:terms|conditions) of"
-         r"|governed by|(?:licensed|released|distributed|published|available|provided|covered) (?:under|by)"
-         ).replace(" ", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+")
+#: What every text with a detection holds. Line ends, comment marks and punctuation may stand between the words.
+_GATE = (r"(?i)licen[sc]e|rights reserved|public domain|redistribut(?:ions?|e) (?:and|of|in|it)|permission (?:is|to|notice)|subject to"
+         r"|(?:terms|conditions) of|governed by|(?:released|distributed|published|available|provided|covered) (?:under|by)"
+         r"|conditions under|retain this|to endorse|advertising materials|without royalty|openssl toolkit|unencumbered software|anyone is free"
+         r"|held liable|altered source").replace(" ", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+")
 _WORD = "[0-9A-Za-z\\x{80}-\\x{10FFFF}]+"
 _BETWEEN = "[^0-9a-z\\x{80}-\\x{10FFFF}]+"
 
 
 def signature_rules() -> list[tuple[str, str, int, str]]:
     """``(label, keyword, priority, pattern)`` of all rules: every family in every form, and the statements."""
-    rules = [(label, keyword, priority, form % name)
-             for priority, form in enumerate(FORMS) for label, keyword, name in FAMILIES]
+    rules = []
+    for priority, form in enumerate(FORMS):
+        for label, keyword, name in FAMILIES:
+            license = name + ("(?: licen[sc]e)?" if keyword in ONLY_LICENSES else " licen[sc]e")
+            rules.append((label, keyword, priority, form.format(name=name, license=license)))
     return rules + [(label, keyword, priority, pattern) for label, keyword, pattern, priority in STATEMENTS]
 
 

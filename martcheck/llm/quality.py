@@ -21,11 +21,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martcheck.llm.sampling import drawn
 from martcheck.tables import new_work_dir, read_table
 
 TRAINING_ROWS = 20_000
 MOST_TERMS = 2000
 _STEM = 5
+_STRETCH = 32
 _LEAST_DOCS = 6
 _LEAST_ODDS = 12.0
 
@@ -50,11 +52,12 @@ def _features(text: str, terms: dict[str, float]) -> list[float]:
     words, size = text.split(), max(1, len(text))
     upper = sum(map(len, filter(str.isupper, words)))
     letters_and_spaces = len(text.translate(_PLAIN))
-    distinct = set(words)
-    again = 1 - len(distinct) / max(1, len(words))
+    # Counted within short stretches, so that a long text isn't taken for a repetitive one.
+    distinct = sum(len(set(words[at : at + _STRETCH])) for at in range(0, len(words), _STRETCH))
+    again = 1 - distinct / max(1, len(words))
     found = sorted((terms[t] for t in _terms(text) & terms.keys()), reverse=True)
-    return [upper / size, letters_and_spaces / size, again * again, again * (len(words) < 400), sum(found[:3]),
-            float(bool(found)), float(len(words) < 5), text.count("|") / max(1, len(words))]
+    return [upper / size, letters_and_spaces / size, again, again * again, sum(found[:3]),
+            float(bool(found)), bool(found) * np.log1p(len(words)), 1 / (1 + len(words)), text.count("|") / max(1, len(words))]
 
 
 _PLAIN = {i: None for i in range(128) if chr(i).isalpha() or chr(i) in " .,\n"}
@@ -69,9 +72,8 @@ def fit_quality(labelled: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on a sample of about ``rows`` rows of ``labelled(doc_id, text, bad)``."""
     labelled = labelled.select("doc_id", "text", F.col("bad").cast("int").alias("bad")).where(
         "text is not null and bad is not null")
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000))
     share = min(1.0, rows / max(1, labelled.count()))
-    sample = labelled.where(drawn < int(share * 1_000_000)).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(2)))
+    sample = labelled.where(drawn("doc_id", share, 5)).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(2)))
     sample.write.parquet(path := new_work_dir(labelled.sparkSession, "labelled-sample"))
     sample = labelled.sparkSession.read.parquet(path)
     n_bad, n_good = sample.where("half = 0").agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum(1 - F.col("bad")), F.lit(0))).first()
