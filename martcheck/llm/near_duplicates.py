@@ -105,7 +105,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.min_by("signature", "doc_id").alias("sketch"))
     postings = items.select("id", F.explode("keys").alias("key"))
     payloads = texts.select(F.col("doc_id").alias("id"), F.col("text").alias("payload"))
-    links = linked_pairs(postings, payloads, _alike(shingle_words, percent), sketches=items.select("id", "sketch"), matches=MATCHES)
+    links = linked_pairs(postings, payloads, _alike(shingle_words, percent), sketches=items.select("id", "sketch"),
+                         alike=lambda a, b: (a == b).sum(axis=1) >= MATCHES)
     components = connected_components(links)
     classes = items.select(*same, "id").join(components, "id", "left").select(
         *same, F.coalesce("component", "id").alias("class_id"))

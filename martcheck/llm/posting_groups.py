@@ -24,6 +24,9 @@ BLOCK_ROWS = 4096
 #: Gets the payloads of a block; returns a function from a position to a mask of the linked positions.
 Comparer = Callable[[pd.Series], Callable[[int], np.ndarray]]
 
+#: Tells for rows of sketches, and as many others, which may belong to linked items.
+SketchComparer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def _hubs(postings: DataFrame, block_rows: int) -> DataFrame:
     """``(hub, id)``: the distinct members of the keys of each hub, the hub included.
@@ -72,8 +75,8 @@ def _block_links(compare: Comparer) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return find
 
 
-def _likely(matches: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The rows, sorted by hub, whose sketch agrees in ``matches`` places with that of another row of the hub."""
+def _likely(alike: SketchComparer) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The rows, sorted by hub, whose sketch is ``alike`` that of another row of the hub."""
 
     def kept(rows: pd.DataFrame) -> pd.DataFrame:
         hubs, keep = rows["hub"].to_numpy(), np.zeros(len(rows), bool)
@@ -84,7 +87,7 @@ def _likely(matches: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
             near = near[hubs[near] == hubs[near + distance]]
             if not len(near):
                 break
-            found = near[(sketches[near] == sketches[near + distance]).sum(axis=1) >= matches]
+            found = near[alike(sketches[near], sketches[near + distance])]
             keep[found] = keep[found + distance] = True
         return rows.loc[keep, ["hub", "id"]]
 
@@ -102,7 +105,7 @@ def _likely(matches: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
 
 
 def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, block_rows: int = BLOCK_ROWS, *,
-                 sketches: DataFrame | None = None, matches: int = 0) -> DataFrame:
+                 sketches: DataFrame | None = None, alike: SketchComparer | None = None) -> DataFrame:
     """``(a, b)``: links that connect the same items as all links between items sharing keys do.
 
     ``postings(id, key)`` holds distinct rows, ``payloads(id, payload)`` one row per id. Groups of
@@ -110,19 +113,19 @@ def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, bl
     linked to the hub there are then compared with all other blocks of their group, those of one block
     with one other block at a time, so no task holds more than two blocks.
 
-    With ``sketches(id, sketch)``, two items can only be linked if at least ``matches`` of their sketches' 64-bit
-    numbers are equal. Then members of a group of one block that are so with no other are left out before payloads are read.
+    With ``sketches(id, sketch)`` of 64-bit numbers, two items can only be linked if their sketches are ``alike``. Then
+    members of a group of one block that are alike no other are left out before payloads are read.
     """
     spark = postings.sparkSession
     members = _hubs(postings, block_rows)
     members.write.parquet(path := new_work_dir(spark, "members"))
     members = spark.read.parquet(path)
-    if matches:
+    if alike:
         sizes = members.groupBy("hub").agg(F.count(F.lit(1)).alias("n"))
         sizes.where(F.col("n") > block_rows).select("hub").write.parquet(path := new_work_dir(spark, "wide-hubs"))
         wide = spark.read.parquet(path)
         sketched = members.join(wide, "hub", "left_anti").join(sketches, "id").select("hub", "id", "sketch")
-        likely = sketched.repartition("hub").sortWithinPartitions("hub").mapInPandas(_likely(matches), "hub long, id long")
+        likely = sketched.repartition("hub").sortWithinPartitions("hub").mapInPandas(_likely(alike), "hub long, id long")
         likely.unionByName(members.join(wide, "hub", "left_semi").select("hub", "id")).write.parquet(path := new_work_dir(spark, "members"))
         members = spark.read.parquet(path)
         # Both passes below read these payloads only, not those of all items.
