@@ -128,8 +128,10 @@ def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, bl
         likely = sketched.repartition("hub").sortWithinPartitions("hub").mapInPandas(_likely(alike), "hub long, id long")
         likely.unionByName(members.join(wide, "hub", "left_semi").select("hub", "id")).write.parquet(path := new_work_dir(spark, "members"))
         members = spark.read.parquet(path)
-        # Both passes below read these payloads only, not those of all items.
-        payloads.join(members.select("id").distinct(), "id", "left_semi").write.parquet(path := new_work_dir(spark, "payloads"))
+        # Both passes below read these payloads only, not those of all items. The ids are stored first: with their size
+        # known, Spark need not shuffle all payloads to pick out a few.
+        members.select("id").distinct().write.parquet(path := new_work_dir(spark, "likely-ids"))
+        payloads.join(spark.read.parquet(path), "id", "left_semi").write.parquet(path := new_work_dir(spark, "payloads"))
         payloads = spark.read.parquet(path)
     blocks = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
     members = members.join(blocks, "hub")
