@@ -74,7 +74,8 @@ def fit_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMod
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null and text <> ''")
     counts = labelled.groupBy("lang").count().collect()
     shares = [(r["lang"], min(1.0, rows / len(counts) / r["count"])) for r in counts]
-    sample = labelled.join(labelled.sparkSession.createDataFrame(shares, "lang string, share double"), "lang").where(
+    # One row per language, of which the model holds far more.
+    sample = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(shares, "lang string, share double")), "lang").where(
         drawn("doc_id", F.col("share"), 3))
     merged: dict[str, np.ndarray] = {}
     for row in sample.coalesce(16).mapInPandas(_count_trigrams, "lang string, counts array<double>").toLocalIterator():
