@@ -1,6 +1,6 @@
 """Finding links between items that share posting keys, without listing all pairs of a key.
 
-Items are posted under keys such that two items that may be linked share at least two keys. For
+Items are posted under keys such that two items that may be linked share a key, or several. For
 every key the item that shares most with others becomes the key's hub, and the members of all keys
 with the same hub are compared together, in blocks of bounded size. In a block, the hub is compared
 with every member first. A member linked to the hub needs no comparison of its own: whatever else it
@@ -28,21 +28,24 @@ Comparer = Callable[[pd.Series], Callable[[int], np.ndarray]]
 SketchComparer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _hubs(postings: DataFrame, block_rows: int) -> DataFrame:
+def _hubs(postings: DataFrame, block_rows: int, shared_keys: int) -> DataFrame:
     """``(hub, id)``: the distinct members of the keys of each hub, the hub included.
 
-    Keys held by more than ``block_rows`` items are replaced by pairs of keys: two linked items
-    share two keys, so they meet again under the pair, while items that have only a common key
-    (a phrase found in many texts) part.
+    If linked items share two keys at least, keys held by more than ``block_rows`` items are replaced by pairs
+    of keys: linked items meet again under the pair, while items that have only a common key (a phrase found in
+    many texts) part. Items that may share a single key would not meet again, so such keys stay whole.
     """
     sizes = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     sized = postings.join(sizes, "key")
-    wide = sized.where(F.col("n") > block_rows).select("id", "key")
-    others = postings.select("id", F.col("key").alias("other"))
-    narrow = wide.join(others, "id").where("other <> key").select(
-        "id", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct()
     weights = sized.groupBy("id").agg(F.sum("n").alias("weight"))
-    keyed = sized.where(F.col("n") <= block_rows).select("id", "key").unionByName(narrow).join(weights, "id")
+    keyed = sized.select("id", "key")
+    if shared_keys > 1:
+        wide = sized.where(F.col("n") > block_rows).select("id", "key")
+        others = postings.select("id", F.col("key").alias("other"))
+        narrow = wide.join(others, "id").where("other <> key").select(
+            "id", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct()
+        keyed = sized.where(F.col("n") <= block_rows).select("id", "key").unionByName(narrow)
+    keyed = keyed.join(weights, "id")
     hubs = keyed.groupBy("key").agg(
         F.max_by("id", F.struct("weight", (-F.col("id")).alias("low"))).alias("hub"),
         F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "hub")
@@ -105,10 +108,11 @@ def _likely(alike: SketchComparer) -> Callable[[Iterator[pd.DataFrame]], Iterato
 
 
 def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, block_rows: int = BLOCK_ROWS, *,
-                 sketches: DataFrame | None = None, alike: SketchComparer | None = None) -> DataFrame:
+                 sketches: DataFrame | None = None, alike: SketchComparer | None = None, shared_keys: int = 2) -> DataFrame:
     """``(a, b)``: links that connect the same items as all links between items sharing keys do.
 
-    ``postings(id, key)`` holds distinct rows, ``payloads(id, payload)`` one row per id. Groups of
+    ``postings(id, key)`` holds distinct rows, ``payloads(id, payload)`` one row per id. ``shared_keys`` is the least
+    number of keys that linked items are sure to share. Groups of
     more than ``block_rows`` members are compared in several blocks, the hub in each; members not
     linked to the hub there are then compared with all other blocks of their group, those of one block
     with one other block at a time, so no task holds more than two blocks.
@@ -117,7 +121,7 @@ def linked_pairs(postings: DataFrame, payloads: DataFrame, compare: Comparer, bl
     members of a group of one block that are alike no other are left out before payloads are read.
     """
     spark = postings.sparkSession
-    members = _hubs(postings, block_rows)
+    members = _hubs(postings, block_rows, shared_keys)
     members.write.parquet(path := new_work_dir(spark, "members"))
     members = spark.read.parquet(path)
     if alike:

@@ -159,7 +159,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
     postings = items.select("id", "unit").mapInPandas(_keys(lines, groups), "id long, keys array<long>").select(
         "id", F.explode("keys").alias("key"))
     links = linked_pairs(postings, items.select("id", F.col("unit").alias("payload")), _collide(cosine),
-                         sketches=items.select("id", "unit").mapInPandas(_signs, "id long, sketch binary"), alike=_same_sides(cosine))
+                         sketches=items.select("id", "unit").mapInPandas(_signs, "id long, sketch binary"), alike=_same_sides(cosine),
+                         shared_keys=1)
     components = connected_components(links)
     placed = items.join(components, "id")
     blocks = components.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from martcheck.llm import vectors
@@ -23,3 +24,18 @@ def test_planted_pairs_are_found_with_keys_of_any_length(spark, monkeypatch, lin
     found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     linked = {r["vec_id"]: r["component_id"] for r in found if r["n_links"]}
     assert linked == {i + at: i for i in range(300) for at in (0, pairs)}
+
+
+def test_pairs_that_share_a_single_crowded_key_are_found(spark, monkeypatch):
+    def one_key(lines, groups):
+        def run(batches):
+            for batch in batches:
+                yield pd.DataFrame({"id": batch["id"], "keys": [[7]] * len(batch)})
+        return run
+
+    monkeypatch.setattr(vectors, "_keys", one_key)
+    monkeypatch.setattr(vectors.linked_pairs, "__defaults__", (16,))
+    first = np.random.default_rng(1).standard_normal((60, 48))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, first + 0.01]))]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["component_id"], r["n_links"]) for r in found} == {i: (i % 60, 1) for i in range(120)}
