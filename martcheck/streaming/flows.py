@@ -8,12 +8,13 @@ Progress lives in the job's checkpoint folder. A batch that was cut short is run
 table's version tells which batch it holds, so a batch that was merged before is left out. No row is lost or
 counted twice. Late rows need no watermark: a row counts in the batch it arrives in, however old its day is.
 
-A batch writes its table anew, since files can't be changed in place. Totals per account or day are small. The table
-of all transfers isn't, so give that job few large batches, such as one run a day.
+A batch writes its table anew, since files can't be changed in place. So a batch takes at least a fixed share of all
+files of the feed (:data:`LEAST_SHARE`), however many there are: what a run writes grows with the feed, not with its square.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable
 
@@ -32,12 +33,19 @@ OPERATIONS_SCHEMA = (
 OPERATION_COLUMNS = ["operation_id", "account_num", "account_num_recipient", "operation_sum",
                      "operation_date", "loaded_at"]
 
+#: The least part of a feed's files that one batch takes, if as many are new.
+LEAST_SHARE = 1 / 2
+
 
 def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The transfer feed at ``feed_path`` as a streaming DataFrame, files taken in arrival order."""
+    """The transfer feed at ``feed_path`` as a streaming DataFrame, files taken in arrival order.
+
+    With ``max_files_per_trigger``, a batch takes so many files, or ``LEAST_SHARE`` of all files where that is more.
+    """
     reader = spark.readStream.schema(OPERATIONS_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        files = len(spark.read.schema(OPERATIONS_SCHEMA).parquet(feed_path).inputFiles())
+        reader = reader.option("maxFilesPerTrigger", str(max(max_files_per_trigger, math.ceil(files * LEAST_SHARE))))
     return reader.parquet(feed_path)
 
 

@@ -62,6 +62,14 @@ def test_the_mart_is_current_after_every_run(spark):
         assert _same(published_table(spark.newSession(), table), account_flows(accounts, _rows(spark, landed)))
 
 
+def test_a_feed_of_many_files_is_merged_in_few_batches(spark):
+    feed, table, progress = _names()
+    _rows(spark, (FIRST + SECOND) * 4).repartition(12).write.parquet(feed)
+    flows.stream_latest_versions(spark, feed, table, progress, max_files_per_trigger=1)
+    assert published_version(spark, table).endswith("-1")  # the second batch is the last
+    assert published_table(spark, table).count() == 6
+
+
 def test_latest_versions_whatever_the_order(spark):
     feed, table, progress = _names()
     for rows in (SECOND, FIRST):  # the newer version of id 1 lands first
