@@ -125,7 +125,8 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 def stream_latest_versions(spark: SparkSession, feed_path: str, table: str, checkpoint_path: str,
                            max_files_per_trigger: int | None = None) -> None:
     """Keep ``table`` current: one row per operation id, the latest version that has arrived."""
-    keep_current(feed_stream(spark, feed_path, max_files_per_trigger), table, checkpoint_path, latest_versions, latest_versions)
+    keep_current(feed_stream(spark, feed_path, max_files_per_trigger), table, checkpoint_path,
+                 lambda batch: batch.select(*OPERATION_COLUMNS), latest_versions)
 
 
 # --- count and amount per operation day ---------------------------------------------------------
