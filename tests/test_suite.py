@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from martcheck.plans import suite
 from martcheck.plans.suite import CheckFailed, raise_if_failed, run_suite, summarize
 from martcheck.sources.check_files import suite_manifest
 
@@ -127,3 +128,31 @@ def test_suite_read_from_a_folder(spark, tmp_path):
     assert {r["path"] for r in files.collect()} == {f"checks/folder/{p.name}" for p in suite_dir.iterdir()}
     got = {r["name"]: r["status"] for r in run_suite(spark, files).collect()}
     assert got == {"test_1_constants": "PASS", "test_2_counts": "PASS", "test_3_arrays": "PASS"}
+
+
+ALIKE = [
+    ("checks/a/test_1_source_constants.sql", "SELECT a FROM suite_t ORDER BY a"),
+    ("checks/a/test_1_target_constants.sql", "1\n2\n3"),
+    ("checks/b/test_1_source_constants.sql", "﻿SELECT a FROM suite_t ORDER BY a\n"),
+    ("checks/b/test_1_target_constants.sql", "1\n2\n3\n"),
+]
+
+
+def test_checks_alike_but_for_marks_and_final_newlines_run_once(spark, files, monkeypatch):
+    runs, evaluate = [], suite.evaluate_check
+    monkeypatch.setattr(suite, "evaluate_check", lambda *args: runs.append(args) or evaluate(*args))
+    results = run_suite(spark, spark.createDataFrame(ALIKE, "path string, content string")).collect()
+    assert [(r["suite"], r["status"]) for r in results] == [("checks/a", "PASS"), ("checks/b", "PASS")] and len(runs) == 1
+
+
+def test_long_files_and_surplus_rows_of_expected_rows(spark, files):
+    rows = "\n".join(map(str, range(2000)))
+    found = run_suite(spark, spark.createDataFrame([
+        ("checks/a/test_1_source_constants.sql", "SELECT id FROM range(2000) ORDER BY id"),
+        ("checks/a/test_1_target_constants.sql", rows),
+        ("checks/a/test_2_source_constants.sql", "SELECT id FROM range(2005) ORDER BY id"),
+        ("checks/a/test_2_target_constants.sql", rows),
+        ("checks/a/test_3_source_constants.sql", "SELECT id FROM range(5) ORDER BY id"),
+        ("checks/a/test_3_target_constants.sql", "0\n1")], "path string, content string")).collect()
+    assert [(r["status"], r["source_value"], r["target_value"]) for r in found] == [
+        ("PASS", 2000, 2000), ("FAIL", 2005, 2000), ("FAIL", 5, 2)]
