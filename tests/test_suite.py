@@ -145,6 +145,14 @@ def test_checks_alike_but_for_marks_and_final_newlines_run_once(spark, files, mo
     assert [(r["suite"], r["status"]) for r in results] == [("checks/a", "PASS"), ("checks/b", "PASS")] and len(runs) == 1
 
 
+def test_files_with_one_query_share_its_run(spark, files, monkeypatch):
+    runs, count = [], suite.evaluated_count
+    monkeypatch.setattr(suite, "evaluated_count", lambda df: runs.append(df) or count(df))
+    found = suite.run_sql_files(spark, spark.createDataFrame(ALIKE, "path string, content string")).collect()
+    assert {(r["path"], r["ok"], r["row_count"]) for r in found} == {(ALIKE[0][0], True, 3), (ALIKE[2][0], True, 3)}
+    assert len(runs) == 1
+
+
 def test_long_files_and_surplus_rows_of_expected_rows(spark, files):
     rows = "\n".join(map(str, range(2000)))
     found = run_suite(spark, spark.createDataFrame([
