@@ -60,3 +60,18 @@ def test_only_numbers_of_conditions_are_taken():
     for sql in ("select a from t where a >= 5", "select a from t where b = ' where a = 5 and'", "select a from t where a = 5 + b",
                 "select a from t where a = 5.5", "select a from t -- where a = 5", "select a from t limit 3"):
         assert shape_of(sql) == (sql, [])
+
+
+def test_schema_contracts_are_checked_together(spark, monkeypatch):
+    # Made-up contracts: one holds, one has a wrong type, one is malformed, and the last one's table is missing.
+    spark.range(1).createOrReplaceTempView("alike_described")
+    contracts = ["id;bigint"] * (N - 3) + ["id;int", "id", "id;bigint"]
+    files = [f for i, contract in enumerate(contracts) for f in [
+        (f"checks/contracts/test_{i:02}_source_ddl.sql", contract + "\n" * (i % 2) + " " * i),
+        (f"checks/contracts/test_{i:02}_target_ddl.sql", "describe alike_" + ("described" if i < N - 1 else "missing"))]]
+    alone = []
+    evaluate = suite.evaluate_check
+    monkeypatch.setattr(suite, "evaluate_check", lambda *args: alone.append(args[2]["name"]) or evaluate(*args))
+    found = suite.run_suite(spark, spark.createDataFrame(files, "path string, content string")).collect()
+    assert alone == [f"test_{N - 1}_ddl"]
+    assert [r["code"] for r in found] == [None] * (N - 3) + ["SCHEMA_MISMATCH", "BAD_INPUT", "TABLE_OR_VIEW_NOT_FOUND"]
