@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from martcheck.plans import suite
-from martcheck.plans.alike import LEAST_ALIKE, shape_of
+from martcheck.plans.alike import LEAST_ALIKE, lookup_of, shape_of
 
 N = LEAST_ALIKE + 4
 
@@ -44,6 +44,42 @@ def test_same_verdicts_without_a_query_for_each_check(spark, files, monkeypatch)
     assert {(r["kind"], r["status"]) for r in together} == {(k, s) for k in ("counts", "arrays", "constants") for s in ("PASS", "FAIL")}
 
 
+def test_sorted_rows_are_compared_together(spark, monkeypatch):
+    # Made-up rows: each key is there twice, from key 20 on none is, and every fourth has no text.
+    rows = [(i, p, None if i % 4 == 0 else f"v{i}") for i in range(20) for p in (2, 1)]
+    spark.createDataFrame(rows, "k int, p int, v string").createOrReplaceTempView("alike_sorted")
+    files = []
+    for i in range(N + 4):
+        at = f"checks/sorted/test_{i}"
+        value = [("null" if k % 4 == 0 else f"v{k}") for k in (i, i + 1)]
+        both = [f"{i};1;{value[0]}", f"{i};2;{value[0]}", f"{i + 1};1;{value[1]}", f"{i + 1};2;{value[1]}"]
+        first = both[:3] if i % 3 else [both[1], both[0], both[2]]
+        files += [
+            (f"{at}_source_constants.sql", f"select * from alike_sorted where k in ({i + 1}, {i}) order by k, p"),
+            (f"{at}_target_constants.sql", "\n".join(both if i < 20 and i % 5 else both[:2] if i % 5 else [])),
+            (f"{at}_source_constants_first.sql", f"select t.k, p, t.v from alike_sorted t where k >= {i} order by t.k, t.p limit 3\n"),
+            (f"{at}_target_constants_first.sql", "\n".join(first) if i < 20 else "")]
+    files = spark.createDataFrame(files, "path string, content string")
+    alone = []
+    evaluate = suite.evaluate_check
+    monkeypatch.setattr(suite, "evaluate_check", lambda *args: alone.append(args[2]["name"]) or evaluate(*args))
+    together = suite.run_suite(spark, files).collect()
+    assert alone == []
+    monkeypatch.setattr(suite, "LEAST_ALIKE", 10 * N)
+    assert together == suite.run_suite(spark, files).collect()
+    assert len(alone) == 2 * (N + 4)
+    assert {(r["status"], r["pos"]) for r in together} == {("PASS", None), ("FAIL", None), ("FAIL", 1)}
+
+
+def test_lookups_are_recognised_whole():
+    lookup, numbers = lookup_of("select a, t.b from t where a in (5, 6) and c = 'x' and b = 7 order by a")
+    assert (lookup.fixed, lookup.equal, lookup.least, numbers) == (("c = 'x'",), ("a", "b"), None, [[5, 6], [7]])
+    for sql in ("select a from t where a >= 5 order by a", "select a from t where a = 5 or b = 6 order by a",
+                "select distinct a from t where a = 5 order by a", "select a from t where a = 5 order by 1",
+                "select a from t where a = 5 order by a desc", "select count(*) from t where a = 5 order by a"):
+        assert lookup_of(sql) is None
+
+
 def test_an_error_in_one_check_leaves_the_others(spark):
     # Made-up rows: the text of row 5 is no number.
     spark.createDataFrame([(i, "x" if i == 5 else "2") for i in range(N)], "k int, v string").createOrReplaceTempView("alike_text")
