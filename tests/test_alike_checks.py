@@ -111,3 +111,30 @@ def test_schema_contracts_are_checked_together(spark, monkeypatch):
     found = suite.run_suite(spark, spark.createDataFrame(files, "path string, content string")).collect()
     assert alone == [f"test_{N - 1}_ddl"]
     assert [r["code"] for r in found] == [None] * (N - 3) + ["SCHEMA_MISMATCH", "BAD_INPUT", "TABLE_OR_VIEW_NOT_FOUND"]
+
+
+def test_equal_queries_over_own_views_run_once(spark, monkeypatch):
+    # Made-up suites: each makes a view of its own over the same rows.
+    spark.range(6).createOrReplaceTempView("alike_shared")
+    files = [f for i in range(4) for f in [
+        (f"checks/own_{i}/test_1_source_setup.sql", f"create temporary view own_{i} as select id from alike_shared where id > {i // 2}"),
+        (f"checks/own_{i}/test_1_target_setup.sql", f"create temporary view other_{i} as select id from alike_shared"),
+        (f"checks/own_{i}/test_2_source_counts.sql", f"select count(*) from own_{i}"),
+        (f"checks/own_{i}/test_2_target_counts.sql", "select 5"),
+        (f"checks/own_{i}/test_3_source_cleanup.sql", f"drop view own_{i}"),
+        (f"checks/own_{i}/test_3_target_cleanup.sql", f"drop view other_{i}"),
+        (f"checks/own_{i}/test_4_source_counts.sql", f"select count(*) from own_{i}"),
+        (f"checks/own_{i}/test_4_target_counts.sql", "select 5")]]
+    counted = []
+    check_counts = suite.check_counts
+    monkeypatch.setattr(suite, "check_counts", lambda *sides: counted.append(1) or check_counts(*sides))
+
+    def statuses(more):
+        found = suite.run_suite(spark, spark.createDataFrame(files + more, "path string, content string")).collect()
+        return [r["status"] for r in found if r["suite"].startswith("checks/own_")]
+
+    expected = ["PASS", "PASS", "PASS", "ERROR"] * 2 + ["PASS", "FAIL", "PASS", "ERROR"] * 2
+    assert statuses([]) == expected and len(counted) == 2
+    # A command that may change what queries return keeps every check apart.
+    setting = [("checks/set/test_1_source_a.sql", "set made.up = 1"), ("checks/set/test_1_target_a.sql", "set made.up = 1")]
+    assert statuses(setting) == expected and len(counted) == 2 + 4
