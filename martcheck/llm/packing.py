@@ -79,15 +79,14 @@ def _pieces(tokenizer: str, capacity: int, end_id: int) -> Callable[[Iterator[pd
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
+                rows, part = [], batch.iloc[at : at + 256]
                 for doc_id, ids in zip(part["doc_id"], text_encoder(tokenizer).encode(part["text"])):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), width)):
                         own = ids[start : start + width]
                         rows.append((doc_id, piece, start // 4, len(own) // 4, own))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
         text_encoder(tokenizer).forget()
 
     return run
