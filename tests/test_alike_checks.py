@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from martcheck.plans import suite
@@ -138,3 +140,19 @@ def test_equal_queries_over_own_views_run_once(spark, monkeypatch):
     # A command that may change what queries return keeps every check apart.
     setting = [("checks/set/test_1_source_a.sql", "set made.up = 1"), ("checks/set/test_1_target_a.sql", "set made.up = 1")]
     assert statuses(setting) == expected and len(counted) == 2 + 4
+
+
+def test_single_checks_run_beside_groups(spark, files, monkeypatch):
+    started, evaluate, together = threading.Event(), suite.evaluate_check, suite._verdicts_of_shape
+
+    def group(*args):
+        assert started.wait(60), "no single check ran beside the groups"
+        return together(*args)
+
+    monkeypatch.setattr(suite, "evaluate_check", lambda *args: started.set() or evaluate(*args))
+    monkeypatch.setattr(suite, "_verdicts_of_shape", group)
+    single = spark.createDataFrame([("checks/one/test_1_source_counts.sql", "select count(*) from alike_t"),
+                                    ("checks/one/test_1_target_counts.sql", "select 17")], files.schema)
+    rows = suite.run_suite(spark, files.union(single)).collect()
+    assert len(rows) == 3 * N + 1
+    assert [r["status"] for r in rows if r["suite"] == "checks/one"] == ["PASS"]
