@@ -65,5 +65,4 @@ def suite_results_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     for run_at, ops in runs:
         prepare_catalog(spark, tables_dir, ops)
         append_history(run_suite(spark, files), history_path, run_at)
-    prepare_catalog(spark, tables_dir)
     return check_history(spark.read.parquet(history_path))
