@@ -241,3 +241,12 @@ def test_empty_tables(docs, empty, spark, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
     model = quality.fit_quality(empty.selectExpr("doc_id", "text", "1 AS bad"))
     assert docs.where(quality.unwanted_evidence(model, docs["text"]) > 0.5).count() == 0
+
+
+def test_remaining_text_is_returned(spark, tmp_path):
+    passage = "".join(random.Random(5).choices("abcdefgh ", k=500))  # made up for the test
+    rows = [(1, "one " + passage), (2, passage + " zwei é"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in repeats.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert {i: r["text"] for i, r in found.items()} == {1: "one ", 2: " zwei é", 3: ""}
+    assert all(hashlib.sha256(r["text"].encode()).hexdigest() == r["kept_sha256"] for r in found.values())
